@@ -42,3 +42,11 @@ def feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``<tables_dir>/<name>.parquet`` (and later files of that name) as they appear."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir)
