@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from threatlens.operators import reports
@@ -126,3 +127,50 @@ def test_read_back_restores_partition_columns(spark, sf001, tmp_path):
     assert back.columns == list(CONSOLIDATED.fieldNames())
     assert back.where(F.col("Attack_Type") == "DDoS ").count() == tables.incidents(spark, sf001).where(
         F.col("Attack_Type") == "DDoS ").count()
+
+
+@pytest.mark.parametrize("bucket_rows", [50, 0])
+def test_large_exact_draw_matches_ordered_limit(spark, bucket_rows):
+    from threatlens.operators import sampling
+
+    df = spark.range(0, 5000).withColumnRenamed("id", "session_id")
+    small = sampling.sample_exact(df, 1234).select("session_id")
+    old_limit, old_rows = sampling.TOP_N_LIMIT, sampling.BUCKET_ROWS
+    try:
+        sampling.TOP_N_LIMIT, sampling.BUCKET_ROWS = 100, bucket_rows
+        large = sampling.sample_exact(df, 1234).select("session_id")
+        assert large.count() == 1234
+        assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0
+    finally:
+        sampling.TOP_N_LIMIT, sampling.BUCKET_ROWS = old_limit, old_rows
+
+
+def test_coerce_numeric_turns_bad_text_into_null(spark):
+    from threatlens.operators.prepare import coerce_numeric
+
+    df = spark.createDataFrame([("12.5", "7"), ("n/a", "x")], "loss string, users string")
+    rows = coerce_numeric(df, {"loss": "double", "users": "bigint"}).collect()
+    assert (rows[0].loss, rows[0].users) == (12.5, 7) and (rows[1].loss, rows[1].users) == (None, None)
+
+
+def test_log_text_scan_reads_lines_with_file_names(spark, tmp_path):
+    from threatlens.operators import logs
+    from threatlens.sources.logs import log_text_scan
+
+    folder = tmp_path / "sensor"
+    folder.mkdir()
+    # Made-up sensor log lines.
+    (folder / "eve-1.json").write_text('{"message":"phish kit"}\n\n{broken\n')
+    (folder / "eve-2.json").write_text('{"severity":"HIGH"}\n')
+    lines = log_text_scan(spark, str(folder), "*.json")
+    assert lines.count() == 4
+    events = logs.normalize_logs(lines, now="2027-01-01 00:00:00").collect()
+    assert sorted(e.attack_type for e in events) == ["Malware", "Phishing"]
+    assert sorted(r.reason for r in logs.rejected_log_lines(lines).collect()) == ["blank", "malformed"]
+
+
+def test_write_rebalances_by_partition_columns(spark, sf001, tmp_path):
+    from threatlens.plans.consolidation import consolidated_plan
+
+    plan = consolidated_plan(spark, sf001).hint("rebalance", "Attack_Type", "Year")
+    assert "RebalancePartitions" in plan._jdf.queryExecution().optimizedPlan().toString()
