@@ -241,3 +241,70 @@ def dataset_profile(df: DataFrame, partition_columns: Sequence[str]) -> DataFram
         F.lit(len(df.columns)).cast("int").alias("column_count"),
         F.col("partition_count").cast("long"),
     )
+
+
+# Charts from a pre-aggregated cube. A dashboard refresh computes every chart over the same
+# selection; aggregating that selection once into additive measures per
+# (Year, Attack_Type, Target_Industry, Country) lets every chart run over the cube's few rows.
+# All charts share one cube plan, so Spark reuses its exchange: the selection is scanned once.
+
+CUBE_KEYS = ("Year", "Attack_Type", "Target_Industry", "Country")
+
+
+def incident_cube(selected: DataFrame) -> DataFrame:
+    """Additive measures of the selection per (Year, Attack_Type, Target_Industry, Country)."""
+    return selected.groupBy(*CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("Financial_Loss_M").alias("loss_sum"),
+        F.count("Financial_Loss_M").alias("loss_n"),
+        F.sum("Affected_Users").alias("users_sum"),
+        F.sum("t2_avg_severity").alias("sev_sum"),
+        F.count("t2_avg_severity").alias("sev_n"),
+        F.sum("t3_avg_data_GB").alias("data_sum"),
+        F.count("t3_avg_data_GB").alias("data_n"),
+    )
+
+
+def _mean(total: str, count: str) -> Column:
+    return F.try_divide(F.sum(total), F.nullif(F.sum(count), F.lit(0)))
+
+
+def cube_charts(cube: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
+    """Every aggregate chart of the dashboard, computed from :func:`incident_cube`."""
+    n = F.sum("n").cast("long")
+    by_type = cube.groupBy("Attack_Type")
+    fd = feed.select(F.lit(None).cast("string").alias("Country"), F.lit(0).cast("long").alias("n"),
+                     F.lit(None).cast("double").alias("loss_sum"), F.lit(None).cast("long").alias("users_sum"),
+                     F.lit(1).alias("_feed"))
+    kpi_rows = cube.select("Country", "n", "loss_sum", "users_sum", F.lit(0).alias("_feed")).unionByName(fd)
+    headline = kpi_rows.agg(
+        n.alias("incidents"),
+        (F.coalesce(F.sum("loss_sum"), F.lit(0.0)) / 1000.0).alias("loss_billions"),
+        (F.coalesce(F.sum("users_sum"), F.lit(0)).cast("double") / 1e9).alias("users_billions"),
+        F.count_distinct("Country").alias("countries"),
+        F.sum("_feed").cast("long").alias("feed_events"),
+    ).select(F.coalesce(F.col("incidents"), F.lit(0)).alias("incidents"), "loss_billions", "users_billions",
+             "countries", "feed_events")
+    counts = by_type.agg(n.alias("incidents"))
+    countries = cube.where(F.col("Country").isNotNull()).groupBy("Country")
+    return {
+        "headline_kpis": headline,
+        "attack_distribution": counts.withColumn("share_pct", _share("incidents")).orderBy(
+            F.desc("incidents"), F.asc("Attack_Type")),
+        "loss_by_year_attack": cube.groupBy("Year", "Attack_Type").agg(
+            F.coalesce(F.sum("loss_sum"), F.lit(0.0)).alias("total_loss_M")).orderBy("Year", "Attack_Type"),
+        "incidents_by_year_attack": cube.groupBy("Year", "Attack_Type").agg(n.alias("incidents")).orderBy(
+            "Year", "Attack_Type"),
+        "avg_loss_by_attack": by_type.agg(_mean("loss_sum", "loss_n").alias("avg_loss_M")).orderBy(
+            F.asc_nulls_last("avg_loss_M"), F.asc("Attack_Type")),
+        "incidents_by_industry": cube.groupBy("Target_Industry").agg(n.alias("incidents")).orderBy(
+            F.desc("incidents"), F.asc("Target_Industry")),
+        "avg_severity_by_attack": by_type.agg(_mean("sev_sum", "sev_n").alias("avg_severity"))
+        .where(F.col("avg_severity").isNotNull()).orderBy(F.desc("avg_severity"), F.asc("Attack_Type")),
+        "avg_data_by_attack": by_type.agg(_mean("data_sum", "data_n").alias("avg_data_GB"))
+        .where(F.col("avg_data_GB").isNotNull()).orderBy(F.desc("avg_data_GB"), F.asc("Attack_Type")),
+        "top_countries_by_incidents": countries.agg(n.alias("incidents"))
+        .orderBy(F.desc("incidents"), F.asc("Country")).limit(10).orderBy(F.asc("incidents"), F.asc("Country")),
+        "top_countries_by_loss": countries.agg(F.coalesce(F.sum("loss_sum"), F.lit(0.0)).alias("total_loss_M"))
+        .orderBy(F.desc("total_loss_M"), F.asc("Country")).limit(15),
+    }

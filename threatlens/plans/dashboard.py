@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from threatlens.operators import live, reports
 from threatlens.plans.consolidation import consolidated_plan
+from threatlens.session import shared_dir
 from threatlens.sources import tables
 
 # The selection of the dashboard's filter check: years, types and industries.
@@ -100,22 +101,18 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """One dashboard refresh as a long table of (section, item, payload JSON) rows.
 
-    The selection is applied once, and every chart is computed from it in the same
-    job: the sections are unioned, so Spark plans them together and each report
-    stays a small grouped aggregate. ``item`` orders the rows within a section.
+    The selection is applied once and aggregated once into a cube of additive
+    measures, materialized by a reliable checkpoint; every chart is computed from
+    that cube, so the selection is scanned once for all charts (and once more for
+    the detail table). ``item`` orders the rows within a section.
     """
     selected = reports.filter_incidents(consolidated, years, types, industries)
+    shared_dir(consolidated.sparkSession)
+    # The cube is small (one row per year, type, industry and country present); it is
+    # written once to the shared checkpoint folder and every chart reads it from there.
+    cube = reports.incident_cube(selected).checkpoint()
     sections = {
-        "headline_kpis": reports.headline_kpis(selected, feed),
-        "attack_distribution": reports.attack_distribution(selected),
-        "loss_by_year_attack": reports.loss_by_year_attack(selected),
-        "incidents_by_year_attack": reports.incidents_by_year_attack(selected),
-        "avg_loss_by_attack": reports.avg_loss_by_attack(selected),
-        "incidents_by_industry": reports.incidents_by_industry(selected),
-        "avg_severity_by_attack": reports.avg_severity_by_attack(selected),
-        "avg_data_by_attack": reports.avg_data_by_attack(selected),
-        "top_countries_by_incidents": reports.top_countries_by_incidents(selected),
-        "top_countries_by_loss": reports.top_countries_by_loss(selected),
+        **reports.cube_charts(cube, feed),
         "incident_detail": reports.incident_detail(selected),
         "filter_domains": reports.filter_domains(consolidated),
         "latest_events": live.latest_events(feed),

@@ -21,8 +21,10 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables of this session."""
     current = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if current and not registered:
+        spark.sparkContext.setCheckpointDir(current)
+    current = current or registered
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
