@@ -67,3 +67,13 @@ def test_models_beat_chance(spark, sf001):
     assert set(comparison) == {"random_forest", "decision_tree", "perceptron", "boosted_trees"}
     for r in comparison.values():
         assert r.accuracy >= r.chance_level + 0.1, r
+
+
+def test_feature_importance_laws(spark, sf001):
+    rows = M.feature_importance_job(spark, sf001).collect()
+    forest = [r for r in rows if r.model_name == "random_forest"]
+    boosted = [r for r in rows if r.model_name == "boosted_trees"]
+    assert [r.rank for r in forest] == list(range(1, 9)) and [r.rank for r in boosted] == list(range(1, 7))
+    assert all(0.0 <= r.importance <= 1.0 for r in rows)
+    assert sum(r.importance for r in forest) <= 1.0 + 1e-9
+    assert forest[0].feature == "attack_severity" and boosted[0].feature == "response_time_min"

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.operators.live import format_latest, kpi_partials, kpis_from_partials, newest_rows
 from threatlens.schemas import FEED
-from threatlens.streaming.snapshots import latest_snapshot, write_snapshot
+from threatlens.streaming.snapshots import latest_snapshot, previous_snapshot, write_snapshot
 
 KPI_SCHEMA = "events bigint, top_attack_type string, avg_severity double, success_rate_pct double"
 
@@ -55,7 +55,7 @@ def stream_latest_events(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_snapshot(spark, out_dir, NEWEST_SCHEMA, before=batch_id)
+        previous = previous_snapshot(spark, out_dir, NEWEST_SCHEMA, batch_id)
         merged = newest_rows(batch, k).unionByName(previous)
         write_snapshot(newest_rows(merged, k), out_dir, batch_id)
 

@@ -39,10 +39,29 @@ def read_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> Data
         raise
 
 
-def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of the newest batch's snapshot (optionally the newest before batch ``before``)."""
-    snaps = read_snapshots(spark, root, schema)
-    if before is not None:
-        snaps = snaps.where(F.col("batch_id") < F.lit(int(before)))
+def _first_attempt(snaps: DataFrame, schema: T.StructType) -> DataFrame:
     pick = snaps.select("batch_id", "attempt").distinct().orderBy(F.desc("batch_id"), F.asc("attempt")).limit(1)
     return snaps.join(pick, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
+
+
+def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of the newest batch's snapshot."""
+    return _first_attempt(read_snapshots(spark, root, schema), schema)
+
+
+def previous_snapshot(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows of batch ``batch_id - 1``'s snapshot; empty for the first batch.
+
+    Every executed batch writes a snapshot, and a batch only runs after the one
+    before it committed, so the previous snapshot is always that of ``batch_id - 1``.
+    Only that batch's folder is listed, however long the stream has run.
+    """
+    full = _with_partitions(schema)
+    path = f"{root}/batch_id={int(batch_id) - 1}"
+    try:
+        snaps = spark.read.schema(full).option("basePath", root).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return _first_attempt(snaps, schema)
