@@ -66,3 +66,23 @@ def test_auc_null_when_one_class_only(spark):
     df = _pred(spark, [("m", "Success", "Success", 0.4), ("m", "Success", "Success", 0.6)])
     r = metrics.roc_auc(df).first()
     assert r.positives == 2 and r.negatives == 0 and r.auc is None
+
+
+def test_metrics_equal_mllib_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.feature import StringIndexer
+    from pyspark.sql import functions as F
+
+    from threatlens.sources import tables
+
+    pred = tables.scored_sessions(spark, sf001)
+    ours = {r.model_name: r for r in metrics.classification_metrics(pred).collect()}
+    for name in ours:
+        one = pred.where(F.col("model_name") == name)
+        idx = StringIndexer(inputCols=["actual", "predicted"], outputCols=["label", "prediction"]).fit(
+            one.select(F.col("actual").alias("actual"), F.col("actual").alias("predicted")).unionByName(
+                one.select(F.col("predicted").alias("actual"), F.col("predicted").alias("predicted"))))
+        scored = idx.transform(one)
+        for metric, field in (("accuracy", "accuracy"), ("weightedFMeasure", "weighted_f1")):
+            ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
+            assert getattr(ours[name], field) == pytest.approx(ev.evaluate(scored), abs=1e-12), (name, metric)
