@@ -23,6 +23,7 @@ CASES = [
     (C.consolidate_incidents_job, C.CONSOLIDATE_INCIDENTS_SQL),
     (C.ensure_consolidated_job, C.CONSOLIDATE_INCIDENTS_SQL),
     (C.consolidated_profile_job, C.CONSOLIDATED_PROFILE_SQL),
+    (C.consolidation_stage_counts_job, C.CONSOLIDATION_STAGE_COUNTS_SQL),
 ]
 
 

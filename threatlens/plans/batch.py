@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from threatlens.operators import features as feat
 from threatlens.operators import metrics, models, reports
-from threatlens.plans.consolidation import write_consolidated
+from threatlens.plans.consolidation import stage_counts, write_consolidated
 from threatlens.plans.models import numeric_forest_rows
 from threatlens.session import new_output_dir
+from threatlens.sources import tables
 
 
 def _as_section(name: str, df: DataFrame) -> DataFrame:
@@ -30,7 +31,13 @@ def nightly_batch(spark: SparkSession, tables_dir: str, out_path: str, tune: boo
     """Run the whole batch into ``out_path`` and return its report sections."""
     written = write_consolidated(spark, tables_dir, out_path)
     table = written.table
+    sources = (
+        tables.incidents(spark, tables_dir),
+        tables.security_events(spark, tables_dir),
+        tables.attack_sessions(spark, tables_dir),
+    )
     sections = [
+        _as_section("stage_counts", stage_counts(*sources)),
         _as_section("join_coverage", spark.createDataFrame([written.coverage])),
         _as_section("profile", reports.dataset_profile(table, ("Attack_Type", "Year"))),
         _as_section("preview", reports.preview(table)),

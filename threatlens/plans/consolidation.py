@@ -11,7 +11,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threatlens.functions.columns import seeded_hash_fraction, year_from_text
 from threatlens.operators import reports
 from threatlens.operators.consolidate import SamplingPlan, consolidate, join_coverage, summarize_events, summarize_sessions
 from threatlens.operators.prepare import clean_attack_sessions, clean_security_events, keep_attack_types
@@ -138,6 +140,56 @@ def consolidated_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dataset_profile(written, CONSOLIDATED_PARTITIONS)
 
 
+def stage_counts(
+    incidents: DataFrame, events: DataFrame, sessions: DataFrame, sampling: SamplingPlan = SamplingPlan()
+) -> DataFrame:
+    """Rows left after each step of the consolidation inputs: (source, step, rows).
+
+    Each source is counted in one pass with conditional counts; the session draw
+    is counted on its (bounded) result.
+    """
+    allowed = list(CONSOLIDATION_ATTACK_TYPES)
+    ev_type = F.col("Attack_Type").isin(allowed)
+    ev_year = ev_type & year_from_text("Timestamp").isNotNull()
+    ev_sample = ev_year
+    if sampling.event_fraction is not None:
+        ev_sample = ev_year & (seeded_hash_fraction("fraction", sampling.seed, "Event_ID") < F.lit(sampling.event_fraction))
+    ev = events.agg(
+        F.count(F.lit(1)).alias("read"),
+        F.count(F.when(ev_type, 1)).alias("allowed_type"),
+        F.count(F.when(ev_year, 1)).alias("readable_year"),
+        F.count(F.when(ev_sample, 1)).alias("sampled"),
+    )
+    ses = sessions.agg(
+        F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("attack_type").isin(allowed), 1)).alias("allowed_type")
+    )
+    drawn = sample_exact(keep_attack_types(sessions, "attack_type", allowed), sampling.session_rows, sampling.seed)
+    drawn_counts = drawn.agg(
+        F.count(F.lit(1)).alias("drawn"), F.count(F.when(year_from_text("timestamp").isNotNull(), 1)).alias("readable_year")
+    )
+    inc = incidents.agg(F.count(F.lit(1)).alias("read"))
+
+    def long(df: DataFrame, source: str) -> DataFrame:
+        return df.unpivot([], df.columns, "step", "rows").select(
+            F.lit(source).alias("source"), "step", F.col("rows").cast("long").alias("rows")
+        )
+
+    return (
+        long(inc, "threat_incidents")
+        .unionByName(long(ev, "threat_events"))
+        .unionByName(long(ses, "attack_records"))
+        .unionByName(long(drawn_counts, "attack_records"))
+    )
+
+
+def consolidation_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_counts(
+        tables.incidents(spark, tables_dir),
+        tables.security_events(spark, tables_dir),
+        tables.attack_sessions(spark, tables_dir),
+    )
+
+
 # Reference SQL (DuckDB, over the source tables registered as views under their names).
 # Each states what the job of the same name returns, so tests can compare the two.
 
@@ -251,3 +303,19 @@ CONSOLIDATED_PROFILE_SQL = """
 SELECT count(*) AS row_count, CAST(21 AS INTEGER) AS column_count,
        count(DISTINCT (coalesce(Attack_Type, '<null>'), coalesce(CAST(Year AS VARCHAR), '<null>'))) AS partition_count
 FROM threat_incidents"""
+
+CONSOLIDATION_STAGE_COUNTS_SQL = f"""
+WITH {_CLEAN_EVENTS_SQL},{_SAMPLED_EVENTS_SQL},{_DRAWN_SESSIONS_SQL}
+SELECT 'threat_incidents' AS source, 'read' AS step, count(*) AS rows FROM threat_incidents
+UNION ALL SELECT 'threat_events', 'read', count(*) FROM threat_events
+UNION ALL SELECT 'threat_events', 'allowed_type', count(*) FROM threat_events
+  WHERE Attack_Type IN ('DDoS', 'Malware', 'Man-in-the-Middle', 'Phishing', 'Ransomware', 'SQL Injection')
+UNION ALL SELECT 'threat_events', 'readable_year', count(*) FROM clean_events
+UNION ALL SELECT 'threat_events', 'sampled', count(*) FROM sampled_events
+UNION ALL SELECT 'attack_records', 'read', count(*) FROM attack_records
+UNION ALL SELECT 'attack_records', 'allowed_type', count(*) FROM attack_records
+  WHERE attack_type IN ('DDoS', 'Malware', 'Man-in-the-Middle', 'Phishing', 'Ransomware', 'SQL Injection')
+UNION ALL SELECT 'attack_records', 'drawn', count(*) FROM drawn_sessions
+UNION ALL SELECT 'attack_records', 'readable_year', count(*) FROM drawn_sessions
+  WHERE regexp_full_match(timestamp, '\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d(\\.\\d+)?Z?)?')
+    AND try_strptime(substr(timestamp, 1, 10), '%Y-%m-%d') IS NOT NULL"""
