@@ -32,3 +32,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_approximate_distinct_sources_within_tolerance(spark, request, which):
+    from conftest import duckdb_query
+
+    tables_dir = request.getfixturevalue(which)
+    _, exact = duckdb_query(tables_dir, C.EVENT_SUMMARY_ALL_ROWS_SQL)
+    exact = {(r[0], r[1]): r[5] for r in exact}
+    got = {(r.Attack_Type, r.Year): r.approx_unique_ips for r in C.approx_unique_source_ips_job(spark, tables_dir).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= max(0.1 * n, 10), (k, got[k], n)

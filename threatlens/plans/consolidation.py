@@ -238,7 +238,7 @@ session_summary AS (
     AND try_strptime(substr(timestamp, 1, 10), '%Y-%m-%d') IS NOT NULL
   GROUP BY attack_type)"""
 
-_CONSOLIDATED_SQL = f"""
+CONSOLIDATED_CTE_SQL = f"""
 WITH {_CLEAN_EVENTS_SQL},{_SAMPLED_EVENTS_SQL},
 event_summary AS ({_EVENT_SUMMARY_SELECT} FROM sampled_events GROUP BY Attack_Type, Year),{_DRAWN_SESSIONS_SQL},{_SESSION_SUMMARY_SQL},
 consolidated AS (
@@ -272,9 +272,9 @@ EVENT_SUMMARY_ALL_ROWS_SQL = f"""WITH {_CLEAN_EVENTS_SQL}
 
 SESSION_SUMMARY_SQL = f"WITH {_DRAWN_SESSIONS_SQL},{_SESSION_SUMMARY_SQL} SELECT * FROM session_summary"
 
-CONSOLIDATE_INCIDENTS_SQL = f"{_CONSOLIDATED_SQL} SELECT * FROM consolidated"
+CONSOLIDATE_INCIDENTS_SQL = f"{CONSOLIDATED_CTE_SQL} SELECT * FROM consolidated"
 
-JOIN_COVERAGE_SQL = f"""{_CONSOLIDATED_SQL}
+JOIN_COVERAGE_SQL = f"""{CONSOLIDATED_CTE_SQL}
 SELECT count(*) AS output_rows,
        (SELECT count(*) FROM threat_incidents) AS incident_rows,
        count(t2_total_eventos) AS t2_matched,
@@ -291,11 +291,11 @@ YEARLY_TOTALS_SQL = """
 SELECT Year, sum(Financial_Loss_M) AS total_loss_M, count(*) AS incidentes
 FROM threat_incidents GROUP BY Year ORDER BY Year NULLS FIRST"""
 
-SEVERITY_VS_DATA_SQL = f"""{_CONSOLIDATED_SQL}
+SEVERITY_VS_DATA_SQL = f"""{CONSOLIDATED_CTE_SQL}
 SELECT Attack_Type, avg(t2_avg_severity) AS severidad_eventos, avg(t3_avg_data_GB) AS datos_comprometidos_GB
 FROM consolidated GROUP BY Attack_Type ORDER BY Attack_Type NULLS FIRST"""
 
-INCIDENT_PREVIEW_SQL = f"""{_CONSOLIDATED_SQL}
+INCIDENT_PREVIEW_SQL = f"""{CONSOLIDATED_CTE_SQL}
 SELECT incident_id, Country, Year, Attack_Type, Financial_Loss_M, t2_total_eventos, t2_avg_severity, t3_avg_data_GB
 FROM consolidated ORDER BY incident_id LIMIT 5"""
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.operators import live, reports
-from threatlens.plans.consolidation import consolidated_plan
+from threatlens.plans.consolidation import CONSOLIDATED_CTE_SQL, consolidated_plan
 from threatlens.session import shared_dir
 from threatlens.sources import tables
 
@@ -146,9 +146,7 @@ selected AS (
 
 
 def _with_consolidated(body: str) -> str:
-    from threatlens.plans.consolidation import _CONSOLIDATED_SQL
-
-    return f"""{_CONSOLIDATED_SQL},
+    return f"""{CONSOLIDATED_CTE_SQL},
 selected AS (
   SELECT * FROM consolidated
   WHERE Year IS NOT NULL AND Attack_Type IS NOT NULL AND Target_Industry IS NOT NULL)
