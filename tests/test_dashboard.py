@@ -66,3 +66,20 @@ def test_snapshot_charts_read_the_cube_not_the_table(spark, sf001):
     plan = snap._jdf.queryExecution().executedPlan().toString()
     # The detail table and the filter choices read the incidents; every chart reads the cube.
     assert plan.count("threat_incidents.parquet") == 2
+
+
+def test_refresh_over_written_table_prunes_directories(spark, sf001, tmp_path):
+    from threatlens.plans.consolidation import write_consolidated
+    from threatlens.schemas import FEED_COLUMNS
+    from threatlens.sources.feed import feed_append
+    from threatlens.sources.tables import feed_events
+
+    table = str(tmp_path / "consolidated")
+    write_consolidated(spark, sf001, table)
+    feed = str(tmp_path / "feed")
+    feed_append(feed_events(spark, sf001).select(*FEED_COLUMNS), feed)
+    snap = D.dashboard_refresh(spark, table, feed, years=(2018, 2022), types=["DDoS", "Phishing"])
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    kpi = [r for r in snap.collect() if r.section == "live_kpis"]
+    assert len(kpi) == 1 and '"events":' in kpi[0].payload

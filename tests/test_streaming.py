@@ -88,3 +88,19 @@ def test_stream_normalize_equals_batch(spark, sf001, tmp_path):
 @pytest.mark.parametrize("n", [0])
 def test_empty_stream_has_no_snapshot(spark, tmp_path, n):
     assert slive.current_live_kpis(spark, str(tmp_path / "none")).count() == n
+
+
+def test_log_folder_stream_survives_restart(spark, tmp_path):
+    from threatlens.plans.streams import normalize_log_folder
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    feed_dir, ck = str(tmp_path / "feed"), str(tmp_path / "ck")
+    # Made-up sensor log files arriving one after the other.
+    (inbox / "a.json").write_text('{"message":"ransom note"}\n{"severity":"low"}\nnot json\n')
+    normalize_log_folder(spark, str(inbox), feed_dir, ck).awaitTermination()
+    (inbox / "b.json").write_text('{"alert":{"signature":"phish"}}\n\n')
+    normalize_log_folder(spark, str(inbox), feed_dir, ck).awaitTermination()
+    normalize_log_folder(spark, str(inbox), feed_dir, ck).awaitTermination()
+    rows = feed_scan(spark, feed_dir).collect()
+    assert sorted(r.attack_type for r in rows) == ["Malware", "Phishing", "Ransomware"]

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from threatlens.operators import live, reports
 from threatlens.plans.consolidation import CONSOLIDATED_CTE_SQL, consolidated_plan
 from threatlens.session import shared_dir
+from threatlens.schemas import CONSOLIDATED
 from threatlens.sources import tables
+from threatlens.sources.feed import feed_scan
+from threatlens.sources.parquet import partitioned_scan
 
 # The selection of the dashboard's filter check: years, types and industries.
 CHECK_YEARS = (2018, 2022)
@@ -133,6 +136,24 @@ def dashboard_snapshot(
     return out.select("section", "item", "payload")
 
 
+def dashboard_refresh(
+    spark: SparkSession,
+    consolidated_path: str,
+    feed_path: str,
+    years: tuple[int, int] | None = None,
+    types: Sequence[str] | None = None,
+    industries: Sequence[str] | None = None,
+    feed_format: str = "csv",
+) -> DataFrame:
+    """One refresh over the written consolidated table and the live feed folder.
+
+    The selection's year range and type list prune the table's Attack_Type and
+    Year directories before any file is opened.
+    """
+    consolidated = partitioned_scan(spark, consolidated_path, CONSOLIDATED)
+    return dashboard_snapshot(consolidated, feed_scan(spark, feed_path, fmt=feed_format), years, types, industries)
+
+
 def dashboard_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard_snapshot(consolidated_plan(spark, tables_dir), tables.feed_events(spark, tables_dir))
 

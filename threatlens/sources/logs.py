@@ -1,8 +1,9 @@
 """Raw log text: folders of JSON-lines files read as a table or a stream of lines.
 
-Each line keeps the file it came from. ``line_id`` is unique within one read
-(Spark's monotonically increasing id); ``line_no`` is not known to a split,
-distributed text read and is left null.
+Each line keeps the file it came from. In a batch read ``line_id`` is unique
+within that read (Spark's monotonically increasing id); a stream would restart
+those ids in every micro-batch, so streamed lines carry no id. ``line_no`` is
+not known to a split, distributed text read and is left null.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 
 def _lines(df: DataFrame) -> DataFrame:
+    line_id = F.lit(None).cast("long") if df.isStreaming else F.monotonically_increasing_id()
     return df.select(
-        F.monotonically_increasing_id().alias("line_id"),
+        line_id.alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("value"),
