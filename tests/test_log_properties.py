@@ -1,0 +1,69 @@
+"""Property check: random JSON log documents normalize as the plain-Python rules say."""
+
+from __future__ import annotations
+
+import json
+import math
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from logcheck import normalize
+
+from threatlens.operators import logs
+
+NOW = "2027-01-01 00:00:00"
+
+words = st.sampled_from(
+    ["low", "LOW", "Medium", "high", "Critical", "critical ", "3.9", " 7 ", "+4", "-2", "", "x", "1e3",
+     "Ransom", "DDoS", "denial", "phishing", "SQLi", "injection", "trojan", "MITM", "man in the middle", "man-in"]
+)
+scalars = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(10**20), max_value=10**20),
+    st.floats(allow_nan=False, allow_infinity=False, width=64),
+    words,
+    st.text(max_size=6),
+)
+values = st.one_of(scalars, st.lists(scalars, max_size=2), st.dictionaries(st.sampled_from(["severity", "tag"]), scalars, max_size=2))
+times = st.one_of(
+    st.none(),
+    st.just(0),
+    st.just(""),
+    st.just(False),
+    st.sampled_from(["2024-03-01T10:00:00Z", "2024-03-01T10:00:00.5-0500", "2024-02-30 10:00:00", "2024-03-01", "n/a"]),
+)
+keys = ["severity", "level", "timestamp", "time", "country", "src_ip", "source_ip", "proto", "message", "signature"]
+
+
+@st.composite
+def documents(draw):
+    doc = {}
+    for k in draw(st.lists(st.sampled_from(keys), unique=True, max_size=6)):
+        doc[k] = draw(times) if k in ("timestamp", "time") else draw(values)
+    if draw(st.booleans()):
+        doc["alert"] = draw(st.one_of(st.text(max_size=8), st.dictionaries(st.sampled_from(["severity", "signature", "category"]), scalars, max_size=3)))
+    if draw(st.booleans()):
+        doc["flow"] = draw(st.one_of(st.text(max_size=4), st.dictionaries(st.just("bytes_toserver"), scalars, max_size=1)))
+    return json.dumps(doc)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or a == b
+    return a == b
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(documents(), min_size=150, max_size=150))
+def test_random_documents_follow_the_rules(spark, docs):
+    df = spark.createDataFrame([(i, "f", i, d) for i, d in enumerate(docs)], "line_id long, file_name string, line_no long, value string")
+    got = {r.line_id: r.asDict() for r in logs.normalize_logs(df, "custom", NOW).collect()}
+    for i, d in enumerate(docs):
+        expected = normalize(i, d, NOW)
+        for column in ("severity", "timestamp", "data_GB", "attack_type", "country", "src_ip", "protocol"):
+            if column == "country" and isinstance(json.loads(d).get("country"), (float, list, dict)):
+                continue  # JSON text of floats and containers may differ in spacing or digits
+            if column in ("src_ip", "protocol") and any(isinstance(json.loads(d).get(k), (float, list, dict)) for k in ("src_ip", "source_ip", "proto")):
+                continue
+            assert _same(got[i][column], expected[column]), (d, column, got[i][column], expected[column])
