@@ -174,3 +174,14 @@ def test_write_rebalances_by_partition_columns(spark, sf001, tmp_path):
 
     plan = consolidated_plan(spark, sf001).hint("rebalance", "Attack_Type", "Year")
     assert "RebalancePartitions" in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_existing_table_is_replaced_only_on_request(spark, sf001, odd_dir, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    path = str(tmp_path / "c")
+    C.write_consolidated(spark, sf001, path)
+    with pytest.raises(AnalysisException):
+        C.write_consolidated(spark, odd_dir, path)
+    replaced = C.write_consolidated(spark, odd_dir, path, mode="overwrite").table
+    assert replaced.count() == tables.incidents(spark, odd_dir).count()

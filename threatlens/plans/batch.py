@@ -27,9 +27,14 @@ def _as_section(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def nightly_batch(spark: SparkSession, tables_dir: str, out_path: str, tune: bool = True) -> DataFrame:
-    """Run the whole batch into ``out_path`` and return its report sections."""
-    written = write_consolidated(spark, tables_dir, out_path)
+def nightly_batch(
+    spark: SparkSession, tables_dir: str, out_path: str, tune: bool = True, mode: str = "errorifexists"
+) -> DataFrame:
+    """Run the whole batch into ``out_path`` and return its report sections.
+
+    Pass ``mode="overwrite"`` to replace the table an earlier run wrote there.
+    """
+    written = write_consolidated(spark, tables_dir, out_path, mode=mode)
     table = written.table
     sources = (
         tables.incidents(spark, tables_dir),

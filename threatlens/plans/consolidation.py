@@ -47,13 +47,18 @@ class Consolidation:
 
 
 def write_consolidated(
-    spark: SparkSession, tables_dir: str, out_path: str, sampling: SamplingPlan = SamplingPlan(), mode: str = "overwrite"
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str,
+    sampling: SamplingPlan = SamplingPlan(),
+    mode: str = "errorifexists",
 ) -> Consolidation:
     """Consolidate, write Parquet partitioned by type then year, read back and audit.
 
-    The read-back row count must equal the incident count, otherwise the write is
-    reported as broken. Coverage is computed from the written table, so the join
-    runs once.
+    An existing table at ``out_path`` is an error unless the caller passes
+    ``mode="overwrite"`` to replace it. The read-back row count must equal the
+    incident count, otherwise the write is reported as broken. Coverage is
+    computed from the written table, so the join runs once.
     """
     partitioned_write(consolidated_plan(spark, tables_dir, sampling), out_path, CONSOLIDATED_PARTITIONS, mode)
     written = partitioned_scan(spark, out_path, CONSOLIDATED)
