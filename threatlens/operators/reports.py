@@ -198,8 +198,8 @@ PREVIEW_COLUMNS = (
 
 
 def preview(consolidated: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS, n: int = 5, key: str = "incident_id") -> DataFrame:
-    """The ``n`` rows with the smallest key, projected to ``columns``."""
-    return consolidated.select(*columns).orderBy(key).limit(n)
+    """The ``n`` rows with the smallest key, projected to ``columns`` (repeated keys ordered by the rest)."""
+    return consolidated.select(*columns).orderBy(key, *[c for c in columns if c != key]).limit(n)
 
 
 def headline_kpis(selected: DataFrame, feed: DataFrame) -> DataFrame:

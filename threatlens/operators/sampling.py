@@ -28,6 +28,14 @@ def sample_fraction(
     return df.where(seeded_hash_fraction(salt, seed, key) < F.lit(float(fraction)))
 
 
+def _tie_breakers(df: DataFrame, key: str) -> list[str]:
+    """Remaining orderable columns, so rows sharing a key still sort the same way every time."""
+    from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+
+    unorderable = (ArrayType, MapType, StructType, VariantType)
+    return [f.name for f in df.schema.fields if f.name != key and not isinstance(f.dataType, unorderable)]
+
+
 # Up to this many rows, an exact draw is one ordered limit; above it, a hash-prefix histogram.
 TOP_N_LIMIT = 100_000
 # Target rows per hash-prefix bucket when a large draw is split.
@@ -39,7 +47,8 @@ def sample_exact(
 ) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement: the ``n`` smallest seeded key hashes.
 
-    Ties on the hash go to the smaller key. For a modest ``n`` Spark plans the
+    Ties on the hash go to the smaller key, and rows repeating a key are ordered by
+    their other columns, so the draw is the same on every run. For a modest ``n`` Spark plans the
     ordered limit as a per-partition top-n and one merge of at most ``n`` rows per
     partition. A large ``n`` would make that merge a bottleneck, so the draw is
     split by hash prefix instead (:func:`_sample_exact_large`). ``n=None`` switches
@@ -50,7 +59,8 @@ def sample_exact(
     if n > TOP_N_LIMIT:
         return _sample_exact_large(df, int(n), seed, key, salt)
     order = seeded_order_key(salt, seed, key)
-    return df.withColumn("_draw_order", order).orderBy("_draw_order", key).limit(int(n)).drop("_draw_order")
+    ties = _tie_breakers(df, key)
+    return df.withColumn("_draw_order", order).orderBy("_draw_order", key, *ties).limit(int(n)).drop("_draw_order")
 
 
 def _sample_exact_large(df: DataFrame, n: int, seed: int, key: str, salt: str) -> DataFrame:
@@ -83,7 +93,7 @@ def _sample_exact_large(df: DataFrame, n: int, seed: int, key: str, salt: str) -
         remaining -= below
         scope = scope.where(prefix == F.lit(cut))
         if cut_rows <= BUCKET_ROWS or digits >= 32:
-            parts.append(scope.orderBy("_draw_order", key).limit(remaining))
+            parts.append(scope.orderBy("_draw_order", key, *_tie_breakers(df, key)).limit(remaining))
             break
     out = parts[0]
     for part in parts[1:]:

@@ -226,7 +226,11 @@ _DRAWN_SESSIONS_SQL = """
 drawn_sessions AS (
   SELECT * FROM attack_records
   WHERE attack_type IN ('DDoS', 'Malware', 'Man-in-the-Middle', 'Phishing', 'Ransomware', 'SQL Injection')
-  ORDER BY md5('exact:42:' || CAST(session_id AS VARCHAR)), session_id
+  ORDER BY md5('exact:42:' || CAST(session_id AS VARCHAR)), session_id, timestamp NULLS FIRST,
+           attack_type NULLS FIRST, attacker_ip NULLS FIRST, data_compromised_GB NULLS FIRST,
+           attack_duration_min NULLS FIRST, attack_severity NULLS FIRST, response_time_min NULLS FIRST,
+           target_system NULLS FIRST, outcome NULLS FIRST, security_tools_used NULLS FIRST,
+           user_role NULLS FIRST, industry NULLS FIRST, mitigation_method NULLS FIRST
   LIMIT 6000)"""
 
 _SESSION_SUMMARY_SQL = r"""
@@ -302,7 +306,10 @@ FROM consolidated GROUP BY Attack_Type ORDER BY Attack_Type NULLS FIRST"""
 
 INCIDENT_PREVIEW_SQL = f"""{CONSOLIDATED_CTE_SQL}
 SELECT incident_id, Country, Year, Attack_Type, Financial_Loss_M, t2_total_eventos, t2_avg_severity, t3_avg_data_GB
-FROM consolidated ORDER BY incident_id LIMIT 5"""
+FROM consolidated
+ORDER BY incident_id, Country NULLS FIRST, Year NULLS FIRST, Attack_Type NULLS FIRST, Financial_Loss_M NULLS FIRST,
+         t2_total_eventos NULLS FIRST, t2_avg_severity NULLS FIRST, t3_avg_data_GB NULLS FIRST
+LIMIT 5"""
 
 CONSOLIDATED_PROFILE_SQL = """
 SELECT count(*) AS row_count, CAST(21 AS INTEGER) AS column_count,
