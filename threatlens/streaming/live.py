@@ -10,13 +10,23 @@ each micro-batch's own distributed top k into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from threatlens.operators.live import format_latest, kpi_partials, kpis_from_partials, newest_rows
+from threatlens.operators.live import LATEST_COLUMNS, format_latest, kpi_partials, kpis_from_partials, newest_rows
 from threatlens.schemas import FEED
 from threatlens.streaming.snapshots import latest_snapshot, previous_snapshot, write_snapshot
 
-KPI_SCHEMA = "events bigint, top_attack_type string, avg_severity double, success_rate_pct double"
+KPI_SCHEMA = T.StructType(
+    [
+        T.StructField("events", T.LongType()),
+        T.StructField("top_attack_type", T.StringType()),
+        T.StructField("avg_severity", T.DoubleType()),
+        T.StructField("success_rate_pct", T.DoubleType()),
+    ]
+)
+# Snapshot rows of the newest-events stream: the 8 displayed feed columns, unformatted.
+NEWEST_SCHEMA = T.StructType([FEED[c] for c in LATEST_COLUMNS])
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -39,13 +49,8 @@ def stream_live_kpis(feed_stream: DataFrame, out_dir: str, checkpoint: str, trig
 
 
 def current_live_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return latest_snapshot(spark, out_dir, _parse_datatype_string(KPI_SCHEMA))
-
-
-NEWEST_SCHEMA = FEED.__class__([f for f in FEED.fields if f.name in (
-    "timestamp", "attack_type", "severity", "country", "industry", "data_GB", "outcome", "duration_min")])
+    """The KPI row of the newest committed micro-batch."""
+    return latest_snapshot(spark, out_dir, KPI_SCHEMA)
 
 
 def stream_latest_events(
@@ -64,4 +69,5 @@ def stream_latest_events(
 
 
 def current_latest_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest events of the latest committed micro-batch, ranked and formatted for display."""
     return format_latest(latest_snapshot(spark, out_dir, NEWEST_SCHEMA))
