@@ -74,4 +74,5 @@ def nightly_batch(
 
 
 def batch_consolidation_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole nightly batch into a fresh location and return its report sections."""
     return nightly_batch(spark, tables_dir, new_output_dir(spark, "consolidated"))

@@ -82,60 +82,74 @@ def ensure_consolidated(spark: SparkSession, tables_dir: str, out_path: str) ->
 
 
 def ensure_consolidated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the consolidated table in a fresh location (nothing exists there yet) and serve it."""
     return ensure_consolidated(spark, tables_dir, new_output_dir(spark, "consolidated"))
 
 
 def clean_threat_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security events of the consolidation types with a readable year, plus the scored severity word."""
     return clean_security_events(tables.security_events(spark, tables_dir))
 
 
 def clean_attack_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack sessions of the consolidation types whose timestamp yields a year, with that year."""
     return clean_attack_sessions(tables.attack_sessions(spark, tables_dir))
 
 
 def sample_fraction_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seeded 25% Bernoulli sample of the cleaned security events."""
     return sample_fraction(clean_threat_events_job(spark, tables_dir), 0.25, 42, key="Event_ID")
 
 
 def sample_exact_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact seeded draw of 6000 allowed-type attack sessions."""
     allowed = keep_attack_types(tables.attack_sessions(spark, tables_dir), "attack_type", CONSOLIDATION_ATTACK_TYPES)
     return sample_exact(allowed, 6000, 42, key="session_id")
 
 
 def event_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (type, year) summary of the sampled security events, as joined onto incidents."""
     return summarize_events(tables.security_events(spark, tables_dir), SamplingPlan(), CONSOLIDATION_ATTACK_TYPES)
 
 
 def event_summary_all_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event summary with sampling switched off, over every cleaned event."""
     return event_summary(clean_threat_events_job(spark, tables_dir))
 
 
 def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type summary of the drawn attack sessions, as joined onto incidents."""
     return summarize_sessions(tables.attack_sessions(spark, tables_dir), SamplingPlan(), CONSOLIDATION_ATTACK_TYPES)
 
 
 def approx_unique_source_ips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct source addresses per (type, year) over every cleaned event."""
     return approx_unique_source_ips(clean_threat_events_job(spark, tables_dir))
 
 
 def join_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of the consolidation: output against incident rows and how many rows found summaries."""
     return join_coverage(consolidated_plan(spark, tables_dir), tables.incidents(spark, tables_dir))
 
 
 def impact_by_attack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean loss and total affected users per attack type."""
     # Consolidation keeps every incident row and column, so this report reads incidents directly.
     return reports.impact_by_attack(tables.incidents(spark, tables_dir))
 
 
 def yearly_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total loss and incident count per year."""
     return reports.yearly_totals(tables.incidents(spark, tables_dir))
 
 
 def severity_vs_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident-weighted mean event severity and compromised data per attack type."""
     return reports.severity_vs_data(consolidated_plan(spark, tables_dir))
 
 
 def incident_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five consolidated rows with the smallest incident id, in the batch's preview columns."""
     return reports.preview(consolidated_plan(spark, tables_dir))
 
 
@@ -188,6 +202,7 @@ def stage_counts(
 
 
 def consolidation_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left after each step of preparing the three consolidation inputs."""
     return stage_counts(
         tables.incidents(spark, tables_dir),
         tables.security_events(spark, tables_dir),

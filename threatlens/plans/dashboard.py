@@ -36,62 +36,77 @@ def _default_consolidated_selection(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def filter_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidated incidents of 2018-2022, three attack types and four industries."""
     return reports.filter_incidents(consolidated_plan(spark, tables_dir), CHECK_YEARS, CHECK_TYPES, CHECK_INDUSTRIES)
 
 
 def headline_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline figures over the default selection, with the live feed size."""
     return reports.headline_kpis(_default_selection(spark, tables_dir), tables.feed_events(spark, tables_dir))
 
 
 def attack_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and percentage share per attack type in the default selection."""
     return reports.attack_distribution(_default_selection(spark, tables_dir))
 
 
 def loss_by_year_attack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total loss per (year, attack type) in the default selection."""
     return reports.loss_by_year_attack(_default_selection(spark, tables_dir))
 
 
 def incidents_by_year_attack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident count per (year, attack type) in the default selection."""
     return reports.incidents_by_year_attack(_default_selection(spark, tables_dir))
 
 
 def avg_loss_by_attack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean loss per attack type in the default selection, smallest first."""
     return reports.avg_loss_by_attack(_default_selection(spark, tables_dir))
 
 
 def incidents_by_industry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident count per target industry in the default selection, most first."""
     return reports.incidents_by_industry(_default_selection(spark, tables_dir))
 
 
 def avg_severity_by_attack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean joined event severity per attack type in the default selection."""
     return reports.avg_severity_by_attack(_default_consolidated_selection(spark, tables_dir))
 
 
 def avg_data_by_attack_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean joined compromised data per attack type in the default selection."""
     return reports.avg_data_by_attack(_default_consolidated_selection(spark, tables_dir))
 
 
 def filter_domains_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The years, attack types and industries the dashboard filters offer."""
     return reports.filter_domains(tables.incidents(spark, tables_dir))
 
 
 def top_countries_by_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with most incidents in the default selection."""
     return reports.top_countries_by_incidents(_default_selection(spark, tables_dir))
 
 
 def top_countries_by_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen countries with the largest total loss in the default selection."""
     return reports.top_countries_by_loss(_default_selection(spark, tables_dir))
 
 
 def incident_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every incident of the default selection with its key figures, largest loss first."""
     return reports.incident_detail(_default_consolidated_selection(spark, tables_dir))
 
 
 def latest_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen newest live-feed events, formatted for the dashboard table."""
     return live.latest_events(tables.feed_events(spark, tables_dir))
 
 
 def live_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live-feed headline metrics over the whole feed history."""
     return live.live_kpis(tables.feed_events(spark, tables_dir))
 
 
@@ -155,6 +170,7 @@ def dashboard_refresh(
 
 
 def dashboard_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One whole dashboard refresh over the default selection."""
     return dashboard_snapshot(consolidated_plan(spark, tables_dir), tables.feed_events(spark, tables_dir))
 
 

@@ -27,15 +27,18 @@ def _prepared(spark: SparkSession, tables_dir: str, spec: feat.FeatureSpec) -> m
 
 
 def train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The train/test assignment of every model-ready session."""
     return split_sessions(spark, tables_dir).select("session_id", "split")
 
 
 def index_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training frequency and index of every label and categorical value."""
     train = split_sessions(spark, tables_dir).where(F.col("split") == "train")
     return feat.index_categories(train, INDEXED_COLUMNS).select("column_name", "value", "frequency", "category_index")
 
 
 def label_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label index to attack type name for the attack-type models."""
     return (
         index_categories_job(spark, tables_dir)
         .where(F.col("column_name") == "attack_type")
@@ -44,19 +47,23 @@ def label_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mixed feature vector of every model-ready session, as an array."""
     return feat.as_arrays(_prepared(spark, tables_dir, feat.MIXED).rows, "features", "features")
 
 
 def outcome_feature_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome model's feature vector of every model-ready session, as an array."""
     return feat.as_arrays(_prepared(spark, tables_dir, feat.OUTCOME).rows, "features", "features")
 
 
 def standardize_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mixed feature vectors standardized with training-row statistics."""
     rows = _prepared(spark, tables_dir, feat.MIXED).rows
     return feat.as_arrays(feat.fit_scaler(rows).transform(rows), "scaled", "scaled")
 
 
 def feature_width_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Width of the mixed feature vector as the network input is sized."""
     return feat.feature_width(feat.model_ready_sessions(tables.attack_sessions(spark, tables_dir)))
 
 
@@ -73,6 +80,7 @@ def numeric_forest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of the tuned forest on the four numeric features of the 6000-session draw."""
     prepared = models.prepare(numeric_forest_rows(spark, tables_dir), feat.NUMERIC_ONLY)
     search = models.tune_forest(prepared)
     scored = models.score(search.model, prepared)
@@ -81,6 +89,7 @@ def forest_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_mixed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of the tuned forest on the mixed features."""
     prepared = _prepared(spark, tables_dir, feat.MIXED)
     search = models.tune_forest(prepared)
     scored = models.score(search.model, prepared)
@@ -89,20 +98,24 @@ def forest_mixed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated weighted F1 of every forest setting in the search grid."""
     return models.search_table(spark, models.tune_forest(_prepared(spark, tables_dir, feat.MIXED)))
 
 
 def decision_tree_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of the depth-10 attack-type decision tree."""
     prepared = _prepared(spark, tables_dir, feat.MIXED)
     return models.score(models.decision_tree(prepared), prepared)
 
 
 def perceptron_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of the attack-type perceptron."""
     prepared = _prepared(spark, tables_dir, feat.MIXED)
     return models.score(models.perceptron(prepared), prepared)
 
 
 def boosted_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions and Success probabilities of the boosted outcome model."""
     prepared = _prepared(spark, tables_dir, feat.OUTCOME)
     scored = models.score_binary(models.boosted_trees(prepared), prepared)
     _report("boosted_outcome", scored)
@@ -112,6 +125,7 @@ def boosted_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most important source columns of the tuned forest and the boosted model."""
     mixed = _prepared(spark, tables_dir, feat.MIXED)
     outcome = _prepared(spark, tables_dir, feat.OUTCOME)
     rows = models.feature_importance(models.tune_forest(mixed).model, mixed, "random_forest", 8)

@@ -13,28 +13,34 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and support-weighted F1 per scored model."""
     return metrics.classification_metrics(_scored(spark, tables_dir)).select("model_name", "n", "accuracy", "weighted_f1")
 
 
 def per_class_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, precision, recall and F1 per scored model and class."""
     return metrics.per_class_metrics(_scored(spark, tables_dir)).select(
         "model_name", "class_name", "support", "precision", "recall", "f1"
     )
 
 
 def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of each binary scored model."""
     return metrics.roc_auc(_scored(spark, tables_dir))
 
 
 def confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled actual x predicted counts per scored model."""
     return metrics.confusion_matrix(_scored(spark, tables_dir))
 
 
 def prediction_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed (actual, predicted) pair counts per scored model."""
     return metrics.prediction_distribution(_scored(spark, tables_dir))
 
 
 def compare_scored_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored models by weighted F1 and accuracy beside their chance level."""
     return metrics.compare_models(_scored(spark, tables_dir))
 
 
