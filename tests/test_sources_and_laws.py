@@ -185,3 +185,12 @@ def test_existing_table_is_replaced_only_on_request(spark, sf001, odd_dir, tmp_p
         C.write_consolidated(spark, odd_dir, path)
     replaced = C.write_consolidated(spark, odd_dir, path, mode="overwrite").table
     assert replaced.count() == tables.incidents(spark, odd_dir).count()
+
+
+def test_outputs_go_below_the_configured_checkpoint_folder(spark):
+    from threatlens.session import new_output_dir, shared_dir
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert shared_dir(spark) == root.rstrip("/")
+    a, b = new_output_dir(spark, "feed"), new_output_dir(spark, "feed")
+    assert a != b and a.startswith(root.rstrip("/") + "/feed-")
