@@ -194,3 +194,15 @@ def test_outputs_go_below_the_configured_checkpoint_folder(spark):
     assert shared_dir(spark) == root.rstrip("/")
     a, b = new_output_dir(spark, "feed"), new_output_dir(spark, "feed")
     assert a != b and a.startswith(root.rstrip("/") + "/feed-")
+
+
+def test_command_line_nightly_batch_writes_table_and_report(spark, data_root, tmp_path):
+    import json
+
+    from threatlens.__main__ import main
+
+    out, report = str(tmp_path / "consolidated"), str(tmp_path / "report")
+    main(["nightly", str(data_root / "sf0.001"), out, "--no-tune", "--report", report])
+    sections = {json.loads(line)["section"] for f in (tmp_path / "report").glob("*.json") for line in f.read_text().splitlines()}
+    assert {"stage_counts", "join_coverage", "impact_by_attack", "severity_vs_data"} <= sections
+    assert partitioned_scan(spark, out, CONSOLIDATED).count() == tables.incidents(spark, str(data_root / "sf0.001")).count()
