@@ -104,3 +104,21 @@ def test_log_folder_stream_survives_restart(spark, tmp_path):
     normalize_log_folder(spark, str(inbox), feed_dir, ck).awaitTermination()
     rows = feed_scan(spark, feed_dir).collect()
     assert sorted(r.attack_type for r in rows) == ["Malware", "Phishing", "Ransomware"]
+
+
+def test_kpis_streamed_from_csv_feed_files_equal_batch(spark, sf001, tmp_path):
+    from threatlens.sources.feed import feed_append, feed_stream
+
+    feed_dir = str(tmp_path / "feed")
+    feed = tables.feed_events(spark, sf001).select(*FEED_COLUMNS)
+    # Two producers append to the same feed folder, one with only the first 8 columns.
+    feed_append(feed.where("severity % 2 = 0").repartition(3), feed_dir)
+    feed.where("severity % 2 = 1 OR severity IS NULL").select(*FEED_COLUMNS[:8]).write.mode("append").option(
+        "header", True).option("nullValue", "\\N").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(feed_dir)
+    out, ck = str(tmp_path / "kpis"), str(tmp_path / "ck")
+    slive.stream_live_kpis(feed_stream(spark, feed_dir, max_files_per_trigger=2), out, ck).awaitTermination()
+    got = slive.current_live_kpis(spark, out).first()
+    expected = live.live_kpis(feed).first()
+    assert got.events == expected.events and got.top_attack_type == expected.top_attack_type
+    assert got.avg_severity == pytest.approx(expected.avg_severity)
+    assert got.success_rate_pct == pytest.approx(expected.success_rate_pct)
