@@ -122,3 +122,17 @@ def test_kpis_streamed_from_csv_feed_files_equal_batch(spark, sf001, tmp_path):
     assert got.events == expected.events and got.top_attack_type == expected.top_attack_type
     assert got.avg_severity == pytest.approx(expected.avg_severity)
     assert got.success_rate_pct == pytest.approx(expected.success_rate_pct)
+
+
+@pytest.mark.parametrize("seed,parts", [(1, 3), (7, 6)])
+def test_merging_batch_top_k_equals_global_top_k(spark, sf001, seed, parts):
+    from pyspark.sql import functions as F
+
+    feed = tables.feed_events(spark, sf001).withColumn("_part", (F.rand(seed) * parts).cast("int"))
+    kept = None
+    for p in range(parts):
+        batch = live.newest_rows(feed.where(F.col("_part") == p))
+        kept = batch if kept is None else live.newest_rows(batch.unionByName(kept))
+    merged = [tuple(r) for r in live.format_latest(kept).collect()]
+    direct = [tuple(r) for r in live.latest_events(feed.drop("_part")).collect()]
+    assert merged == direct
