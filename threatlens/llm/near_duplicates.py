@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -21,9 +20,9 @@ from threatlens.llm.hashing import hashed_texts, mix, occurrences, shingle_hashe
 from threatlens.llm.workers import importable
 
 SHINGLE = 5
-SAMPLED = 4
-SKETCHES = 20
-PAIRED = 24  # buckets of up to so many texts are compared pair by pair
+SAMPLED = 8
+SKETCHES = 48
+TURNS = 3
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -111,42 +110,36 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return joined.select("center", "other", alike("center_text", "other_text").alias("alike"))
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """``key, node, n, first, last`` of the buckets (``key, node``) that hold two texts or more."""
-    ends = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first"), F.max("node").alias("last"))
-    return buckets.join(ends.filter("n > 1"), "key")
+def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``node, root`` of the distinct texts ``nodes`` (``node, keys``) that others are near; ``texts`` has ``node, text``.
 
-
-def links(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Verified pairs ``a, b`` of the distinct texts ``nodes`` (``node, keys``); ``texts`` has ``node, text``.
-
-    Texts that share a sketch share a bucket, and each is compared with the bucket's first and last. Those
-    unlike both wait: up to ``PAIRED`` of a bucket are then compared with one another, and more are dealt
-    anew by each further sketch that they share, until no bucket holds two of them.
+    Texts that share a sketch share a bucket, and each is compared with two of the bucket: the first and the
+    last. Where a bucket still holds several classes, two others are drawn in each further turn and compared
+    with the texts of other classes. The comparisons thus grow with the texts, not with pairs, and a group of
+    any size is one class once its texts are tied to any of it. Near texts share several buckets, most of
+    them with few others, so a pair that one bucket passes over meets in the next.
     """
-    placed = stored(_shared(nodes.select("node", F.explode("keys").alias("key"))), "buckets")
+    met = nodes.select("node", F.explode("keys").alias("key"))
+    crowded = met.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    placed = stored(met.join(crowded, "key").withColumn("root", F.col("node")), "buckets")
     involved = stored(texts.join(placed.select("node").distinct(), "node", "left_semi"), "candidate-texts")
-    found = []
-    while not placed.isEmpty():
-        few = (F.col("n") <= PAIRED) & F.lit(bool(found))
-        small, large = placed.filter(few).select("key", "node"), placed.filter(~few)
-        within = small.withColumnRenamed("node", "center").join(small.withColumnRenamed("node", "other"), "key")
-        to_ends = large.select("key", F.explode(F.array("first", "last")).alias("center"), F.col("node").alias("other"))
-        pairs = within.filter("center < other").unionByName(to_ends.filter("center != other"))
-        judged = stored(_verified(pairs.select("center", "other").distinct(), involved, least), "verified-pairs")
-        found.append(judged.filter("alike").select(F.col("center").alias("a"), F.col("other").alias("b")))
-        rest = large.filter((F.col("node") != F.col("first")) & (F.col("node") != F.col("last")))
-        for end in ("first", "last"):
-            rest = rest.join(found[-1].select(F.col("a").alias(end), F.col("b").alias("node")), [end, "node"], "left_anti")
-        waiting = stored(_shared(rest.select("key", "node")), "buckets")
-        again = waiting.filter(F.col("n") > PAIRED).select("key", "node").join(nodes, "node")
-        finer = again.select("node", "key", F.explode("keys").alias("other_key")).filter("key != other_key").select(
-            "node", F.xxhash64(F.least("key", "other_key"), F.greatest("key", "other_key")).alias("key")).distinct()
-        placed = waiting.filter(F.col("n") <= PAIRED).select("key", "node", "n", "first", "last")
-        placed = stored(placed.unionByName(_shared(finer).select("key", "node", "n", "first", "last")), "buckets")
-    if not found:
-        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    return reduce(DataFrame.unionByName, found)
+    edges = placed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    roots = placed.select("node", "root").limit(0)
+    for turn in range(TURNS):
+        order = F.xxhash64("key", "node", F.lit(turn)) if turn else F.col("node")
+        member = F.struct(order.alias("order"), "node", "root")
+        ends = placed.groupBy("key").agg(F.min(member).alias("first"), F.max(member).alias("last"))
+        to_ends = placed.join(ends, "key").select(
+            F.col("node").alias("other"), "root", F.explode(F.array("first", "last")).alias("end"))
+        pairs = to_ends.filter(F.col("root") != F.col("end.root")).select(F.col("end.node").alias("center"), "other").distinct()
+        judged = stored(_verified(pairs, involved, least), "verified-pairs")
+        edges = edges.unionByName(judged.filter("alike").select(F.col("center").alias("a"), F.col("other").alias("b")))
+        roots = components(edges)
+        if turn + 1 < TURNS:
+            known = placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            mixed = known.groupBy("key").agg((F.min("root") < F.max("root")).alias("mixed")).filter("mixed").select("key")
+            placed = stored(known.join(mixed, "key"), "buckets")
+    return roots
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -190,9 +183,9 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.coalesce(F.min("doc_id"), -F.abs(F.xxhash64("digest"))).alias("node"), F.first("keys").alias("keys")
     ), "texts")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    roots = components(links(nodes.select("node", "keys"), texts, least))
-    classes = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
-    return sketched.select("doc_id", "digest").join(classes, "digest").select(
+    roots = classes(nodes.select("node", "keys"), texts, least)
+    named = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
+    return sketched.select("doc_id", "digest").join(named, "digest").select(
         "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(False)).alias("kept")
     )
 
