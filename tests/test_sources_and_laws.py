@@ -129,20 +129,14 @@ def test_read_back_restores_partition_columns(spark, sf001, tmp_path):
         F.col("Attack_Type") == "DDoS ").count()
 
 
-@pytest.mark.parametrize("bucket_rows", [50, 0])
-def test_large_exact_draw_matches_ordered_limit(spark, bucket_rows):
-    from threatlens.operators import sampling
-
-    df = spark.range(0, 5000).withColumnRenamed("id", "session_id")
-    small = sampling.sample_exact(df, 1234).select("session_id")
-    old_limit, old_rows = sampling.TOP_N_LIMIT, sampling.BUCKET_ROWS
-    try:
-        sampling.TOP_N_LIMIT, sampling.BUCKET_ROWS = 100, bucket_rows
-        large = sampling.sample_exact(df, 1234).select("session_id")
-        assert large.count() == 1234
-        assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0
-    finally:
-        sampling.TOP_N_LIMIT, sampling.BUCKET_ROWS = old_limit, old_rows
+@pytest.mark.parametrize("n", [0, 7, 1234, 4999, 9000])
+def test_exact_draw_matches_a_plain_sort(spark, n):
+    from threatlens.functions.columns import seeded_order_key
+
+    df = spark.range(0, 5000).selectExpr("nullif(id, 17) as session_id", "id as other").repartition(5)
+    order = F.coalesce(seeded_order_key("exact", 42, "session_id"), F.lit(""))
+    expected = sorted((r[0], r.other) for r in df.select(order.alias("h"), "other").collect())[:n]
+    assert sorted(r.other for r in sample_exact(df, n).collect()) == sorted(other for _, other in expected)
 
 
 def test_coerce_numeric_turns_bad_text_into_null(spark):

@@ -36,69 +36,34 @@ def _tie_breakers(df: DataFrame, key: str) -> list[str]:
     return [f.name for f in df.schema.fields if f.name != key and not isinstance(f.dataType, unorderable)]
 
 
-# Up to this many rows, an exact draw is one ordered limit; above it, a hash-prefix histogram.
-TOP_N_LIMIT = 100_000
-# Target rows per hash-prefix bucket when a large draw is split.
-BUCKET_ROWS = 200_000
-
-
 def sample_exact(
     df: DataFrame, n: int | None = 6000, seed: int = 42, key: str = "session_id", salt: str = "exact"
 ) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement: the ``n`` smallest seeded key hashes.
 
-    Ties on the hash go to the smaller key, and rows repeating a key are ordered by
-    their other columns, so the draw is the same on every run. For a modest ``n`` Spark plans the
-    ordered limit as a per-partition top-n and one merge of at most ``n`` rows per
-    partition. A large ``n`` would make that merge a bottleneck, so the draw is
-    split by hash prefix instead (:func:`_sample_exact_large`). ``n=None`` switches
-    it off.
+    Ties on the hash go to the smaller key, and rows repeating a key are ordered by their other
+    columns, so the draw is the same on every run; rows without a key come first. Rows are counted
+    by the first four digits of their hash, then by the next four within the group that the n-th row
+    is in. A filter keeps all groups before it, so only the few rows of that last group are ordered,
+    whatever ``n`` is. ``n=None`` switches the draw off.
     """
     if n is None:
         return df
-    if n > TOP_N_LIMIT:
-        return _sample_exact_large(df, int(n), seed, key, salt)
-    order = seeded_order_key(salt, seed, key)
-    ties = _tie_breakers(df, key)
-    return df.withColumn("_draw_order", order).orderBy("_draw_order", key, *ties).limit(int(n)).drop("_draw_order")
-
-
-def _sample_exact_large(df: DataFrame, n: int, seed: int, key: str, salt: str) -> DataFrame:
-    """The same draw for a large ``n``, exact and without a single-task merge.
-
-    Undecided rows are counted per hash prefix, four more hex digits per level, so
-    each level's histogram has at most 65,536 rows. Buckets wholly below the n-th
-    row are kept by a filter, buckets above it are dropped, and only the one bucket
-    that straddles the cut goes to the next level, until it is small enough
-    (:data:`BUCKET_ROWS`) to be ordered directly.
-    """
-    scope = df.withColumn("_draw_order", seeded_order_key(salt, seed, key))
-    parts = []
-    remaining = n
-    digits = 0
-    while remaining > 0:
-        digits += 4
+    hashed = df.withColumn("_draw_order", F.coalesce(seeded_order_key(salt, seed, key), F.lit("")))
+    cut, left = "", int(n)
+    for digits in (4, 8):
         prefix = F.substring("_draw_order", 1, digits)
-        counts = sorted(tuple(r) for r in scope.groupBy(prefix.alias("_b")).count().collect())
-        if remaining >= sum(c for _, c in counts):
-            parts.append(scope)
-            break
-        below, cut, cut_rows = 0, None, 0
-        for bucket, rows in counts:
-            if below + rows >= remaining:
-                cut, cut_rows = bucket, rows
+        within = hashed.where(F.col("_draw_order").startswith(cut)).groupBy(prefix.alias("prefix")).count()
+        for group, rows in sorted(tuple(r) for r in within.collect()):
+            cut = group
+            if rows >= left:
                 break
-            below += rows
-        parts.append(scope.where(prefix < F.lit(cut)))
-        remaining -= below
-        scope = scope.where(prefix == F.lit(cut))
-        if cut_rows <= BUCKET_ROWS or digits >= 32:
-            parts.append(scope.orderBy("_draw_order", key, *_tie_breakers(df, key)).limit(remaining))
-            break
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.drop("_draw_order")
+            left -= rows
+        else:
+            return df
+    prefix = F.substring("_draw_order", 1, 8)
+    last = hashed.where(prefix == cut).orderBy("_draw_order", key, *_tie_breakers(df, key)).limit(left)
+    return hashed.where(prefix < cut).unionByName(last).drop("_draw_order")
 
 
 def split_label(
