@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from rowcheck import assert_same_rows
 
 from threatlens.plans import consolidation as C
 
@@ -36,7 +36,7 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_approximate_distinct_sources_within_tolerance(spark, request, which):
-    from conftest import duckdb_query
+    from rowcheck import duckdb_query
 
     tables_dir = request.getfixturevalue(which)
     _, exact = duckdb_query(tables_dir, C.EVENT_SUMMARY_ALL_ROWS_SQL)

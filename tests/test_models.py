@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows
+from rowcheck import assert_same_rows
 from pyspark.sql import functions as F
 
 from threatlens.operators import features as feat

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows
+from rowcheck import assert_same_rows
 
 from threatlens.operators import live, logs
 from threatlens.plans import dashboard as D
