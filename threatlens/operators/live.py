@@ -31,7 +31,7 @@ def format_latest(newest: DataFrame) -> DataFrame:
     return ranked.select(
         "rank",
         "timestamp",
-        F.date_format("timestamp", "HH:mm:ss").alias("time_hms"),
+        F.substring(F.col("timestamp").cast("string"), 12, 8).alias("time_hms"),
         "attack_type",
         "severity",
         "country",
