@@ -36,8 +36,8 @@ def trigram_vectors(texts: Sequence[str | None], idf: np.ndarray) -> Iterator[tu
 def labelled_trigrams(rows: DataFrame, label: str, per_label: int) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Labels, label positions and trigram counts of about ``per_label`` texts for each value of ``label``.
 
-    Rows are drawn by a hash of their text, at a rate that the counts of all rows give, so the sample
-    is the same under any partitioning and its size has a bound that does not grow with the table.
+    Texts are drawn by their hash, at a rate that the counts of all rows give, and copies of a text count
+    once, so the sample is the same under any partitioning and its size does not grow with the table.
     """
     rows = rows.filter(F.col(label).isNotNull() & F.col("text").isNotNull())
     counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
@@ -46,7 +46,7 @@ def labelled_trigrams(rows: DataFrame, label: str, per_label: int) -> tuple[list
         return names, np.zeros(0, np.int64), np.zeros((0, BUCKETS), np.float32)
     rates = F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, per_label / counts[name]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.select(F.col(label).alias("label"), "text").filter(draw < F.element_at(rates, F.col("label")))
+    drawn = rows.select(F.col(label).alias("label"), "text").filter(draw < F.element_at(rates, F.col("label"))).distinct()
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -93,7 +93,7 @@ def fit_licences(docs: DataFrame, paragraphs: int = 2000, copies: int = 20, step
     total = max(docs.count(), 1)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     drawn = docs.filter(draw < min(1.0, paragraphs / total)).select(F.get(
-        F.filter(F.split("text", "\n"), lambda p: F.length(p) > 0), 0).alias("p"))
+        F.filter(F.split("text", "\n"), lambda p: F.length(p) > 0), 0).alias("p")).distinct()
     known = set().union(*(_grams(t) for own in TEMPLATES.values() for t in own))
     phrases = {g for g in known if g.count(" ") == 2}
     prose = sorted({r["p"] for r in drawn.collect() if r["p"] and not phrases & _grams(r["p"])})

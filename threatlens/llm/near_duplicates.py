@@ -12,7 +12,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.documents import stored
@@ -77,7 +77,7 @@ def alignment(one: np.ndarray, other: np.ndarray, least: float) -> float:
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, keys``; texts with the same words in a row have the same digest, others have not."""
+    """``doc_id, mark, digest, keys``: the text's hash, the hash of its words in a row, and their sketches."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             digests, keys = [], []
@@ -85,10 +85,10 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 content = words.tobytes() if len(words) else b"text " + (text or "").encode("utf-8", "surrogatepass")
                 digests.append(blake2b(content, digest_size=16).digest())
                 keys.append(sketches(words).view(np.int64) if len(words) else np.zeros(0, np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "keys": keys})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": batch["mark"], "digest": digests, "keys": keys})
 
-    return importable(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        rows, "doc_id long, digest binary, keys array<long>"
+    return importable(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text").mapInPandas(
+        rows, "doc_id long, mark long, digest binary, keys array<long>"
     )
 
 
@@ -170,27 +170,50 @@ def components(edges: DataFrame) -> DataFrame:
         seen = after
 
 
-def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``doc_id, class_id, kept``: near duplicates have one class, named by its least id, which is kept.
-
-    Texts are near duplicates if an alignment matches at least ``least`` of their five-word shingles, or
-    through others. Texts of the same words are one text, however many rows hold it. A text under five
-    words is one shingle; texts without a word are alike only if equal, nulls being empty. Each row gives
-    a row, and rows that repeat an id share its class. Rows without an id join only rows of the same words.
-    """
+def _members(docs: DataFrame, least: float) -> DataFrame:
+    """``doc_id, mark, class_id, kept`` of every row; see ``group_near_duplicates``."""
     sketched = stored(_sketched(docs), "sketches")
+    nameless = -F.abs(F.xxhash64("digest"))
     nodes = stored(sketched.groupBy("digest").agg(
-        F.coalesce(F.min("doc_id"), -F.abs(F.xxhash64("digest"))).alias("node"), F.first("keys").alias("keys")
+        F.coalesce(F.min("doc_id"), nameless).alias("node"), F.first("keys").alias("keys")
     ), "texts")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     roots = classes(nodes.select("node", "keys"), texts, least)
     named = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
-    return sketched.select("doc_id", "digest").join(named, "digest").select(
-        "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(False)).alias("kept")
+    return sketched.select("doc_id", "mark", "digest").join(named, "digest").select(
+        "doc_id", "mark", "class_id", (F.coalesce("doc_id", nameless) == F.col("class_id")).alias("kept")
     )
 
 
+def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``doc_id, class_id, kept``: near duplicates have one class, named by its least id, which is kept.
+
+    Texts are near duplicates if an alignment matches at least ``least`` of their five-word shingles, or
+    through others. Texts of the same words are one text, however many rows hold it. A text under five
+    words is one shingle; texts without a word are alike only if equal, nulls being empty. Each row gives
+    a row, and rows that repeat an id share its class. Rows without an id join only rows of the same words;
+    a class of nothing else has a negative name, and its rows are kept.
+    """
+    return _members(docs, least).select("doc_id", "class_id", "kept")
+
+
 def keep_one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` without the near duplicates of a row with a lesser id; rows without an id stay."""
-    dropped = stored(group_near_duplicates(docs, least).filter("doc_id is not null and not kept").select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each class of near duplicates: that with the least id, or any where none has one.
+
+    Where several rows repeat that id, one of them stays.
+    """
+    members = _members(docs, least).groupBy("doc_id", "mark", "class_id", "kept").agg(F.count("*").alias("n"))
+    members = stored(members, "near-duplicates")
+    repeated = members.filter("kept").groupBy("class_id").agg(
+        F.sum("n").alias("n"), F.min(F.struct("doc_id", "mark")).alias("first")).filter("n > 1")
+    crowded = members.filter("kept").join(repeated, "class_id", "left_semi")
+    left_out = members.filter("not kept").unionByName(crowded)
+
+    def same(keys: DataFrame) -> Column:
+        return F.col("row.doc_id").cast("long").eqNullSafe(keys["doc_id"]) & (F.col("mark") == keys["of"])
+
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("mark"))
+    left_out = left_out.select("doc_id", F.col("mark").alias("of"))
+    firsts = repeated.select("first.doc_id", F.col("first.mark").alias("of"))
+    one_each = rows.join(firsts, same(firsts), "left_semi").groupBy("row.doc_id", "mark").agg(F.first("row").alias("row"))
+    return rows.join(left_out, same(left_out), "left_anti").select("row.*").unionByName(one_each.select("row.*"))
