@@ -12,7 +12,7 @@ from threatlens.operators.sampling import sample_exact, sample_fraction
 from threatlens.plans import consolidation as C
 from threatlens.schemas import ATTACK_SESSIONS, CONSOLIDATED, INCIDENTS, SECURITY_EVENTS
 from threatlens.sources import tables
-from threatlens.sources.csv import EVENT_HEADERS, INCIDENT_HEADERS, csv_scan
+from threatlens.sources.csv import EVENT_HEADERS, INCIDENT_HEADERS, csv_scan, export_scan
 from threatlens.sources.parquet import partitioned_scan
 
 
@@ -33,6 +33,25 @@ def test_csv_export_headers_map_to_canonical_names(spark, tmp_path):
     assert set(EVENT_HEADERS.values()) == set(SECURITY_EVENTS.fieldNames())
 
 
+def test_exports_keep_rows_with_odd_fields(spark, tmp_path):
+    # Made-up export rows: a quoted line break, a whole number with a fraction, and text in number columns.
+    (tmp_path / "a.csv").write_text(
+        "incident_id,Country,Year,Attack Type,Target Industry,Financial Loss (in Million $),Number of Affected Users,"
+        "Attack Source,Security Vulnerability Type,Defense Mechanism Used,Incident Resolution Time (in Hours)\n"
+        '1," Peru ",2020.0,DDoS,Banking,12.5,1000.5,"a ""b""\n\\c",,Firewall,pending\n'
+        '2,Chile,"12,5",,,1e400x,7,,,,5\n'
+    )
+    one, two = export_scan(spark, str(tmp_path), INCIDENTS, INCIDENT_HEADERS).orderBy("incident_id").collect()
+    assert tuple(one) == (1, " Peru ", 2020, "DDoS", "Banking", 12.5, None, 'a "b"\n\\c', None, "Firewall", None)
+    assert tuple(two) == (2, "Chile", None, None, None, None, 7, None, None, None, 5)
+
+
+def test_an_unfinished_table_is_not_served(spark, sf001, tmp_path):
+    (tmp_path / "consolidated").mkdir()
+    with pytest.raises(RuntimeError, match="not written to its end"):
+        C.ensure_consolidated(spark, sf001, str(tmp_path / "consolidated"))
+
+
 def test_build_only_if_absent_leaves_existing_output(spark, sf001, odd_dir, tmp_path):
     out = str(tmp_path / "consolidated")
     first = C.ensure_consolidated(spark, sf001, out)

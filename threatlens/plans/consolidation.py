@@ -60,9 +60,14 @@ def write_consolidated(
     incident count, otherwise the write is reported as broken. Coverage is
     computed from the written table, so the join runs once.
     """
-    partitioned_write(consolidated_plan(spark, tables_dir, sampling), out_path, CONSOLIDATED_PARTITIONS, mode)
-    written = partitioned_scan(spark, out_path, CONSOLIDATED)
-    coverage = join_coverage(written, tables.incidents(spark, tables_dir)).first().asDict()
+    return write_audited(consolidated_plan(spark, tables_dir, sampling), tables.incidents(spark, tables_dir), out_path, mode)
+
+
+def write_audited(plan: DataFrame, incidents: DataFrame, out_path: str, mode: str = "errorifexists") -> Consolidation:
+    """Write the consolidation ``plan`` of ``incidents``, read it back and compare the row counts."""
+    partitioned_write(plan, out_path, CONSOLIDATED_PARTITIONS, mode)
+    written = partitioned_scan(plan.sparkSession, out_path, CONSOLIDATED)
+    coverage = join_coverage(written, incidents).first().asDict()
     if coverage["output_rows"] != coverage["incident_rows"]:
         raise RuntimeError(f"consolidated rows {coverage['output_rows']} != incident rows {coverage['incident_rows']}")
     log.info("join coverage: %s", coverage)

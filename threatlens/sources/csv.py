@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Export header -> canonical name for the yearly incident export.
@@ -56,8 +57,39 @@ def csv_scan(
     With ``schema`` (whose names are the export headers) no inference pass runs,
     which is what a large export needs. Without it the types are inferred. Empty
     fields read as null, never NaN. ``mapping`` renames headers afterwards.
+    Quoted text may hold line breaks, so a file is read by one task; large exports
+    come as many files.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     return canonical_columns(df, mapping) if mapping else df
+
+
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _converted(text: Column, wanted: T.DataType) -> Column:
+    """The value of an export field: null for an empty field, and for text that does not fit ``wanted``.
+
+    Whole numbers may end in ``.0``, as exports write them where the column has gaps.
+    """
+    if isinstance(wanted, T.BooleanType):
+        return F.when(text == "True", True).when(text == "False", False)
+    if not isinstance(wanted, T.NumericType):
+        return F.nullif(text, F.lit(""))
+    number = F.when(text.rlike(_DECIMAL), text)
+    if isinstance(wanted, T.IntegralType):
+        exact = number.try_cast("decimal(38,10)")
+        return F.when(exact == F.floor(exact), exact.try_cast(wanted))
+    return number.try_cast(wanted)
+
+
+def export_scan(spark: SparkSession, path: str, schema: T.StructType, mapping: Mapping[str, str]) -> DataFrame:
+    """Read a folder of one source's CSV exports as ``schema``, its headers renamed by ``mapping``.
+
+    Every record gives a row: a field that cannot be read as its type is null and the row stays.
+    """
+    text = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
+    named = canonical_columns(text, mapping)
+    return named.select(*[_converted(F.col(f.name).cast("string"), f.dataType).alias(f.name) for f in schema.fields])
