@@ -123,7 +123,6 @@ def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     crowded = met.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     placed = stored(met.join(crowded, "key").withColumn("root", F.col("node")), "buckets")
     involved = stored(texts.join(placed.select("node").distinct(), "node", "left_semi"), "candidate-texts")
-    edges = placed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     roots = placed.select("node", "root").limit(0)
     for turn in range(TURNS):
         order = F.xxhash64("key", "node", F.lit(turn)) if turn else F.col("node")
@@ -133,8 +132,11 @@ def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             F.col("node").alias("other"), "root", F.explode(F.array("first", "last")).alias("end"))
         pairs = to_ends.filter(F.col("root") != F.col("end.root")).select(F.col("end.node").alias("center"), "other").distinct()
         judged = stored(_verified(pairs, involved, least), "verified-pairs")
-        edges = edges.unionByName(judged.filter("alike").select(F.col("center").alias("a"), F.col("other").alias("b")))
-        roots = components(edges)
+        links = judged.filter("alike").select(F.col("center").alias("a"), F.col("other").alias("b"))
+        if turn and links.isEmpty():
+            continue
+        # Earlier links are in the roots, so each turn ties only its new ones to them.
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
         if turn + 1 < TURNS:
             known = placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
             mixed = known.groupBy("key").agg((F.min("root") < F.max("root")).alias("mixed")).filter("mixed").select("key")
