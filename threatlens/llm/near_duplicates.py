@@ -22,7 +22,6 @@ from threatlens.llm.workers import importable
 SHINGLE = 5
 SAMPLED = 8
 SKETCHES = 48
-TURNS = 3
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -110,37 +109,44 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return joined.select("center", "other", alike("center_text", "other_text").alias("alike"))
 
 
+def _dealt(members: DataFrame, drawn: int) -> DataFrame:
+    """``members`` (``key, node, root``) of the buckets that hold several classes, with ``center``.
+
+    A bucket's centres are its least and greatest text and about ``drawn`` others, or all if it has no more.
+    """
+    buckets = members.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("node").alias("first"), F.max("node").alias("last"),
+        F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    draw = F.pmod(F.xxhash64("node", F.lit(drawn)), F.lit(1 << 30)) / float(1 << 30)
+    center = F.col("node").isin(F.col("first"), F.col("last")) | (draw * F.col("n") < drawn)
+    return stored(members.join(buckets, "key").select("key", "node", "root", center.alias("center")), "buckets")
+
+
 def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``node, root`` of the distinct texts ``nodes`` (``node, keys``) that others are near; ``texts`` has ``node, text``.
 
-    Texts that share a sketch share a bucket, and each is compared with two of the bucket: the first and the
-    last. Where a bucket still holds several classes, two others are drawn in each further turn and compared
-    with the texts of other classes. The comparisons thus grow with the texts, not with pairs, and a group of
-    any size is one class once its texts are tied to any of it. Near texts share several buckets, most of
-    them with few others, so a pair that one bucket passes over meets in the next.
+    Texts that share a sketch share a bucket. In each turn all texts of a bucket are compared with its centres
+    of other classes, and the centres, now compared with everything there, leave it. Turns go on until the
+    texts left in each bucket are of one class, so every two texts of a bucket are compared or tied through
+    others. A group of near texts of any size is mostly one class after the first turn, with two centres; each
+    further turn draws several times as many, so buckets of unlike texts end after a few turns as well.
     """
-    met = nodes.select("node", F.explode("keys").alias("key"))
-    crowded = met.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    placed = stored(met.join(crowded, "key").withColumn("root", F.col("node")), "buckets")
+    met = nodes.select(F.explode("keys").alias("key"), "node", F.col("node").alias("root"))
+    drawn = 0
+    placed = _dealt(met, drawn)
     involved = stored(texts.join(placed.select("node").distinct(), "node", "left_semi"), "candidate-texts")
     roots = placed.select("node", "root").limit(0)
-    for turn in range(TURNS):
-        order = F.xxhash64("key", "node", F.lit(turn)) if turn else F.col("node")
-        member = F.struct(order.alias("order"), "node", "root")
-        ends = placed.groupBy("key").agg(F.min(member).alias("first"), F.max(member).alias("last"))
-        to_ends = placed.join(ends, "key").select(
-            F.col("node").alias("other"), "root", F.explode(F.array("first", "last")).alias("end"))
-        pairs = to_ends.filter(F.col("root") != F.col("end.root")).select(F.col("end.node").alias("center"), "other").distinct()
-        judged = stored(_verified(pairs, involved, least), "verified-pairs")
+    while not placed.isEmpty():
+        centers = placed.filter("center").select("key", F.col("node").alias("with"), F.col("root").alias("with_root"))
+        pairs = placed.join(centers, "key").filter("root != with_root and (not center or node < with)")
+        judged = stored(_verified(pairs.select(F.col("with").alias("center"), F.col("node").alias("other")).distinct(), involved, least), "verified-pairs")
         links = judged.filter("alike").select(F.col("center").alias("a"), F.col("other").alias("b"))
-        if turn and links.isEmpty():
-            continue
-        # Earlier links are in the roots, so each turn ties only its new ones to them.
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
-        if turn + 1 < TURNS:
-            known = placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            mixed = known.groupBy("key").agg((F.min("root") < F.max("root")).alias("mixed")).filter("mixed").select("key")
-            placed = stored(known.join(mixed, "key"), "buckets")
+        if not links.isEmpty():
+            # Earlier links are in the roots, so each turn ties only its new ones to them.
+            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+        left = placed.filter("not center").select("key", "node").join(roots, "node", "left")
+        drawn = max(8, 8 * drawn)
+        placed = _dealt(left.select("key", "node", F.coalesce("root", "node").alias("root")), drawn)
     return roots
 
 
