@@ -2,13 +2,17 @@
 
 A sketch samples the few smallest of a text's occurrence-labelled shingles under a random order and
 keeps them in text order, so texts meet in a sketch if they share those passages in the same sequence.
+Short texts have too few shingles for that, and meet in sets of their least shingles instead, without fail.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
+from itertools import combinations
+from math import ceil, comb
 
 import numpy as np
 import pandas as pd
@@ -22,6 +26,7 @@ from threatlens.llm.workers import importable
 SHINGLE = 5
 SAMPLED = 8
 SKETCHES = 48
+SHORT = 44  # shingles of the longer of two texts that meet by their least shingles
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -33,22 +38,62 @@ def labelled_shingles(words: np.ndarray) -> np.ndarray:
 _ORDERS = mix(np.arange(SKETCHES, dtype=np.uint64), seed=11) | np.uint64(1)
 
 
-def sketches(words: np.ndarray) -> np.ndarray:
-    """``SKETCHES`` keys; texts of shingle similarity s share each with a chance of about s ** ``SAMPLED``."""
+def _shared(n: int, least: float) -> int:
+    """How many shingles a text of ``n`` shares at least with any text that is ``least`` like it."""
+    return max(1, ceil(least * n - 1e-9))
+
+
+@cache
+def _set_size(longer: int, least: float) -> int:
+    """Shingles in each key of two texts, the longer of ``longer``: as many as leave it ``SKETCHES`` keys at most."""
+    shared = _shared(longer, least)
+    fits = [k for k in range(1, min(SAMPLED, shared) + 1) if comb(longer - shared + k, k) <= SKETCHES]
+    return max(fits, default=1)
+
+
+@cache
+def _least_sets(n: int, least: float) -> list[np.ndarray]:
+    """Places, by ascending value, of the shingles in each key of a text of ``n``; an array for each size of set."""
+    longer: dict[int, int] = {}
+    for m in range(n, min(SHORT, int(n / least + 1e-9)) + 1):
+        longer.setdefault(_set_size(m, least), m)
+    return [np.array(list(combinations(range(n - _shared(m, least) + k), k))) for k, m in longer.items()]
+
+
+def short_keys(shingles: np.ndarray, least: float) -> list[np.ndarray]:
+    """Keys of which two texts share one if neither has over ``SHORT`` shingles and they are ``least`` alike.
+
+    Two such texts share a known number of shingles, so the k least that they share are among the first of
+    each text's own, and every set of k of those is a key.
+    """
+    ranked, found = np.sort(shingles), []
+    for places in _least_sets(len(shingles), least):
+        keys = np.full(len(places), places.shape[1] + SKETCHES, dtype=np.uint64)
+        for sampled in ranked[places].T:
+            keys = mix(keys ^ sampled)
+        found.append(keys)
+    return found
+
+
+def sketches(words: np.ndarray, least: float) -> np.ndarray:
+    """Keys of a text: those of ``short_keys`` if it is short, and ``SKETCHES`` others if longer texts can be like it.
+
+    Texts of shingle similarity s share each of the latter with a chance of about s ** ``SAMPLED``.
+    """
     shingles = labelled_shingles(words)
+    short = short_keys(shingles, least) if len(shingles) <= SHORT else []
+    if len(shingles) <= max(SAMPLED, int(least * SHORT)):
+        return np.concatenate(short)
     keys = np.arange(SKETCHES, dtype=np.uint64)
-    if len(shingles) <= SAMPLED:
-        least = np.tile(np.arange(len(shingles)), (SKETCHES, 1))
-    else:
-        together = max(1, (1 << 20) // len(shingles))  # orders of a very long text are not held all at once
-        least = np.concatenate([
-            np.argpartition(_ORDERS[k : k + together, None] * shingles, SAMPLED - 1, axis=1)[:, :SAMPLED]
-            for k in range(0, SKETCHES, together)
-        ])
-        least.sort(axis=1)
-    for sampled in shingles[least].T:
+    together = max(1, (1 << 20) // len(shingles))  # orders of a very long text are not held all at once
+    sampled_at = np.concatenate([
+        np.argpartition(_ORDERS[k : k + together, None] * shingles, SAMPLED - 1, axis=1)[:, :SAMPLED]
+        for k in range(0, SKETCHES, together)
+    ])
+    sampled_at.sort(axis=1)
+    for sampled in shingles[sampled_at].T:
         keys = mix(keys ^ sampled)
-    return keys
+    return np.concatenate([*short, keys])
 
 
 def alignment(one: np.ndarray, other: np.ndarray, least: float) -> float:
@@ -75,7 +120,7 @@ def alignment(one: np.ndarray, other: np.ndarray, least: float) -> float:
     return matched / (len(one) + len(other) - matched)
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
+def _sketched(docs: DataFrame, least: float) -> DataFrame:
     """``doc_id, mark, digest, keys``: the text's hash, the hash of its words in a row, and their sketches."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -83,7 +128,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
             for text, (words, _) in zip(batch["text"], hashed_texts(batch["text"])):
                 content = words.tobytes() if len(words) else b"text " + (text or "").encode("utf-8", "surrogatepass")
                 digests.append(blake2b(content, digest_size=16).digest())
-                keys.append(sketches(words).view(np.int64) if len(words) else np.zeros(0, np.int64))
+                keys.append(sketches(words, least).view(np.int64) if len(words) else np.zeros(0, np.int64))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": batch["mark"], "digest": digests, "keys": keys})
 
     return importable(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text").mapInPandas(
@@ -180,7 +225,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _members(docs: DataFrame, least: float) -> DataFrame:
     """``doc_id, mark, class_id, kept`` of every row; see ``group_near_duplicates``."""
-    sketched = stored(_sketched(docs), "sketches")
+    sketched = stored(_sketched(docs, least), "sketches")
     nameless = -F.abs(F.xxhash64("digest"))
     nodes = stored(sketched.groupBy("digest").agg(
         F.coalesce(F.min("doc_id"), nameless).alias("node"), F.first("keys").alias("keys")
