@@ -224,17 +224,22 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _members(docs: DataFrame, least: float) -> DataFrame:
-    """``doc_id, mark, class_id, kept`` of every row; see ``group_near_duplicates``."""
+    """``doc_id, mark, class_id, kept`` of every row; see ``group_near_duplicates``.
+
+    Distinct texts go by the hash of one text of their words, whatever ids their rows have. The least id of
+    a class is looked up when the classes are known. Classes that share it, as where unlike texts repeat an
+    id, are told apart by ``root``.
+    """
     sketched = stored(_sketched(docs, least), "sketches")
-    nameless = -F.abs(F.xxhash64("digest"))
     nodes = stored(sketched.groupBy("digest").agg(
-        F.coalesce(F.min("doc_id"), nameless).alias("node"), F.first("keys").alias("keys")
-    ), "texts")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+        F.min("mark").alias("node"), F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "texts")
+    texts = docs.select(F.xxhash64("text").alias("node"), "text").dropDuplicates(["node"])
     roots = classes(nodes.select("node", "keys"), texts, least)
-    named = nodes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
+    rooted = nodes.select("digest", "node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = rooted.select("digest", "root").join(rooted.groupBy("root").agg(F.min("doc_id").alias("first")), "root")
+    nameless = F.col("root").bitwiseOR(F.lit(-(1 << 63)))
     return sketched.select("doc_id", "mark", "digest").join(named, "digest").select(
-        "doc_id", "mark", "class_id", (F.coalesce("doc_id", nameless) == F.col("class_id")).alias("kept")
+        "doc_id", "mark", "root", F.coalesce("first", nameless).alias("class_id"), F.col("doc_id").eqNullSafe(F.col("first")).alias("kept")
     )
 
 
@@ -244,8 +249,8 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Texts are near duplicates if an alignment matches at least ``least`` of their five-word shingles, or
     through others. Texts of the same words are one text, however many rows hold it. A text under five
     words is one shingle; texts without a word are alike only if equal, nulls being empty. Each row gives
-    a row, and rows that repeat an id share its class. Rows without an id join only rows of the same words;
-    a class of nothing else has a negative name, and its rows are kept.
+    a row, classed by its text alone: unlike texts under one id stay apart, though their classes may have one
+    name. A class of rows without an id has a negative name, and its rows are kept.
     """
     return _members(docs, least).select("doc_id", "class_id", "kept")
 
@@ -255,11 +260,11 @@ def keep_one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Where several rows repeat that id, one of them stays.
     """
-    members = _members(docs, least).groupBy("doc_id", "mark", "class_id", "kept").agg(F.count("*").alias("n"))
+    members = _members(docs, least).groupBy("doc_id", "mark", "root", "kept").agg(F.count("*").alias("n"))
     members = stored(members, "near-duplicates")
-    repeated = members.filter("kept").groupBy("class_id").agg(
+    repeated = members.filter("kept").groupBy("root").agg(
         F.sum("n").alias("n"), F.min(F.struct("doc_id", "mark")).alias("first")).filter("n > 1")
-    crowded = members.filter("kept").join(repeated, "class_id", "left_semi")
+    crowded = members.filter("kept").join(repeated, "root", "left_semi")
     left_out = members.filter("not kept").unionByName(crowded)
 
     def same(keys: DataFrame) -> Column:
