@@ -33,28 +33,32 @@ def trigram_vectors(texts: Sequence[str | None], idf: np.ndarray) -> Iterator[tu
         yield weighted(grams, idf), grams.sum(axis=1)
 
 
-def labelled_trigrams(rows: DataFrame, label: str, per_label: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Labels, label positions and trigram counts of about ``per_label`` texts for each value of ``label``.
+def drawn_texts(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """Distinct ``label, text`` of ``rows``, about ``per_label`` for each value of ``label``, or all if it has fewer.
 
-    Texts are drawn by their hash, at a rate that the counts of all rows give, and copies of a text count
-    once, so the sample is the same under any partitioning and its size does not grow with the table.
+    Texts are drawn by their hash, at a rate that the number of distinct texts gives, so copies neither
+    add to a label's sample nor take from it, and the sample is the same under any partitioning.
     """
-    rows = rows.filter(F.col(label).isNotNull() & F.col("text").isNotNull())
-    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
-    names = sorted(counts)
-    if not names:
-        return names, np.zeros(0, np.int64), np.zeros((0, BUCKETS), np.float32)
-    rates = F.create_map(*[F.lit(x) for name in names for x in (name, min(1.0, per_label / counts[name]))])
+    rows = rows.filter(F.col(label).isNotNull() & F.col("text").isNotNull()).select(F.col(label).alias("label"), "text")
+    counts = rows.select("label", F.xxhash64("text").alias("mark")).distinct().groupBy("label").count().collect()
+    if not counts:
+        return rows.limit(0)
+    rates = F.create_map(*[F.lit(x) for r in counts for x in (r["label"], min(1.0, per_label / r["count"]))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.select(F.col(label).alias("label"), "text").filter(draw < F.element_at(rates, F.col("label"))).distinct()
+    return rows.filter(draw < F.element_at(rates, F.col("label"))).distinct()
+
+
+def labelled_trigrams(rows: DataFrame, label: str, per_label: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Labels, label positions and trigram counts of the texts that ``drawn_texts`` gives."""
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams = [letter_trigrams(t, BUCKETS).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"label": batch["label"], "grams": grams})
 
-    found = importable(drawn).mapInPandas(vectors, "label string, grams binary").collect()
+    found = importable(drawn_texts(rows, label, per_label)).mapInPandas(vectors, "label string, grams binary").collect()
     found.sort(key=lambda r: (r["label"], bytes(r["grams"])))
+    names = sorted({r["label"] for r in found})
     grams = np.stack([np.frombuffer(r["grams"], np.float32) for r in found]) if found else np.zeros((0, BUCKETS), np.float32)
     lettered = grams.sum(axis=1) > 0
     at = np.array([names.index(r["label"]) for r in found], dtype=np.int64)
