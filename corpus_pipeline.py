@@ -28,7 +28,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated so that the languages' shares of all tokens match the targets."""
-    return mixing.repeat_to_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_TARGETS)
+    return mixing.repeat_to_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_TARGETS, vocabulary())
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from threatlens.llm.documents import stored
 from threatlens.llm.language import BUCKETS, inverse_frequencies, labelled_trigrams, trigram_vectors, weighted
+from threatlens.llm.pieces import pieces
 from threatlens.llm.workers import importable
 
 
@@ -59,14 +60,18 @@ def fit_domains(labelled: DataFrame, per_domain: int = 1000, steps: int = 150) -
     return DomainModel(names, idf, weights, priors)
 
 
-def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``n_tokens`` (its words) and ``posteriors``, by ``model.names``."""
-    @F.pandas_udf("array<double>")
-    def posteriors(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.posteriors(texts.tolist()), dtype=object)
+def with_posteriors(docs: DataFrame, model: DomainModel, vocabulary: str) -> DataFrame:
+    """``row`` (all columns of ``docs``), ``n_tokens`` in ``vocabulary`` and ``posteriors``, by ``model.names``."""
+    @F.pandas_udf("n_tokens long, posteriors array<double>")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        known, whole = pieces(vocabulary, count=True), texts.tolist()
+        return pd.DataFrame({
+            "n_tokens": np.array([sum(known.of_text(t or "")) for t in whole], dtype=np.int64),
+            "posteriors": pd.Series(model.posteriors(whole), dtype=object),
+        })
 
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return importable(docs).select(F.struct("*").alias("row"), words.cast("long").alias("n_tokens"), posteriors("text").alias("posteriors"))
+    rows = importable(docs).select(F.struct("*").alias("row"), judged("text").alias("judged"))
+    return rows.select("row", "judged.n_tokens", "judged.posteriors")
 
 
 def _rates(posteriors: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -115,10 +120,10 @@ def fit_rates(scored: DataFrame, names: list[str], targets: dict[str, float], to
     return steps
 
 
-def rated(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tuple[DataFrame, DomainModel]:
+def rated(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], vocabulary: str) -> tuple[DataFrame, DomainModel]:
     """``row, n_tokens, posteriors, rate`` for every row of ``docs``, and the fitted classifier."""
     model = fit_domains(labelled)
-    scored = stored(with_posteriors(docs, model), "posteriors")
+    scored = stored(with_posteriors(docs, model, vocabulary), "posteriors")
     steps = fit_rates(scored, model.names, targets)
 
     @F.pandas_udf("double")
@@ -128,21 +133,21 @@ def rated(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tu
     return scored.withColumn("rate", rate("posteriors")), model
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], vocabulary: str) -> DataFrame:
     """``doc_id, n_tokens, domain, posterior, rate`` of every document: its likeliest domain, and its rate.
 
     Null and empty texts have no tokens and get a rate like any other; repeated rows each give a row.
     """
-    rows, model = rated(docs.select("doc_id", "text"), labelled, targets)
+    rows, model = rated(docs.select("doc_id", "text"), labelled, targets, vocabulary)
     names = F.array(*[F.lit(n) for n in model.names])
     top = F.array_max("posteriors")
     domain = F.element_at(names, F.array_position("posteriors", top).cast("int"))
     return rows.select("row.doc_id", "n_tokens", domain.alias("domain"), top.alias("posterior"), "rate")
 
 
-def repeat_to_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def repeat_to_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], vocabulary: str) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says; a rate's fraction is drawn by a hash of the row."""
-    rows, _ = rated(docs, labelled, targets)
+    rows, _ = rated(docs, labelled, targets, vocabulary)
     draw = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / float(1 << 30)
     copies = F.floor("rate") + F.when(draw < F.col("rate") % 1, 1).otherwise(0)
     return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")

@@ -68,7 +68,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
-    return mixing.mix_documents(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_TARGETS)
+    return mixing.mix_documents(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_TARGETS, vocabulary())
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
