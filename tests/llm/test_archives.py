@@ -22,6 +22,14 @@ def test_pages_survive_the_round_trip(spark):
     assert warc.archive_pages(frame.limit(0)).count() == 0
 
 
+def test_pages_with_repeated_or_missing_ids_keep_their_payloads(spark):
+    one, other = "<p>one</p>" * 50, "<p>other</p>" * 50
+    pages = [(1, one), (2, other), (3, one), (3, other), (3, "<p>own</p>" * 50), (None, one), (None, "short"), ((1 << 60) + 1, one)]
+    rows = warc.archive_pages(spark.createDataFrame(pages, "page_id long, html string").selectExpr("page_id", "'u' as url", "html")).collect()
+    assert sorted((r.page_id or 0, r.payload_digest) for r in rows) == sorted((k or 0, hashlib.sha256(x.encode()).hexdigest()) for k, x in pages)
+    assert sorted((r.page_id, r.refers_to) for r in rows if r.record_type == "revisit") == [(3, 1), (3, 2), ((1 << 60) + 1, 1)]
+
+
 def test_every_record_becomes_its_own_member():
     records = [warc.record(k, "http://a/", b"x" * k * 1000, "0", None) for k in range(5)]
     target = io.BytesIO()

@@ -33,13 +33,17 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """A response record, or a revisit that keeps the page's HTTP head and points to an equal page."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+    """A response record, or a revisit that keeps the page's HTTP head and points to an equal page.
+
+    A page without an id gets a record id of its own.
+    """
+    name = f"urn:uuid:{uuid4()}" if page_id is None else f"{PAGE}{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    target = " ".join((url or "").split()) or f"{PAGE}{page_id}"
+    target = " ".join((url or "").split()) or name
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{PAGE}{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
         f"WARC-Target-URI: {target}", "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha256:{digest}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
     ]
@@ -107,8 +111,8 @@ def with_referred_pages(pages: DataFrame) -> DataFrame:
     rows = rows.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
     long = rows.filter(F.octet_length("html") >= LEAST_SHARED).select("page_id", "digest")
     firsts = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    again = long.join(firsts, "digest").filter("page_id > first").select("page_id", F.col("first").alias("refers_to"))
-    return rows.join(stored(again.distinct(), "revisits"), "page_id", "left")
+    again = long.join(firsts, "digest").filter("page_id > first").select("page_id", "digest", F.col("first").alias("refers_to"))
+    return rows.join(stored(again.distinct(), "revisits"), ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -124,13 +128,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(name, compression=None) as out:
             for batch in batches:
                 for page_id, url, html, digest, refers_to in batch.itertuples(index=False):
-                    refers = None if pd.isna(refers_to) else int(refers_to)
-                    out.write(packer.compress(record(int(page_id), url, html.encode("utf-8"), digest, refers)))
+                    page, refers = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
+                    out.write(packer.compress(record(page, url, html.encode("utf-8"), digest, refers)))
                     n += 1
             out.write(packer.flush())
         yield pd.DataFrame({"path": [path], "records": [n]})
 
-    rows = pages.select("page_id", "url", "html", "digest", "refers_to")
+    # As text, since pandas holds whole numbers beside nulls as floats, which round long ids.
+    rows = pages.select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string"))
     return stored(importable(rows).mapInPandas(written, "path string, records long").filter("records > 0"), "archives")
 
 
@@ -178,10 +183,11 @@ def read_records(index: DataFrame) -> DataFrame:
                             digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
                         else:
                             refers = int(headers["warc-refers-to"].strip("<>").removeprefix(PAGE))
-                        page = int(headers["warc-record-id"].strip("<>").removeprefix(PAGE))
+                        name = headers["warc-record-id"].strip("<>")
+                        page = int(name.removeprefix(PAGE)) if name.startswith(PAGE) else None
                         rows.append((page, size, digest, headers["warc-type"], refers))
-            out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-            yield out.astype({"refers_to": "Int64"})
+            out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"], dtype=object)
+            yield out.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
     return importable(index).select("path", "offset", "length").mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -192,9 +198,9 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """Archive every page, normalise the archives and read them back; see ``read_records`` for the columns.
 
     A null page is empty. Of equal payloads of 100 bytes or more, the page with the least id is the response
-    and the others revisit it; rows that repeat an id are all responses if theirs is the least. Rows without an id are
-    left out, as nothing could name their record.
+    and the others revisit it; rows that repeat an id are all responses if theirs is the least. Pages without an id
+    are responses too, and keep a null id.
     """
     folder = new_output_dir(pages.sparkSession, "warc")
-    archives = write_archives(with_referred_pages(pages.filter("page_id is not null")), f"{folder}/streams")
+    archives = write_archives(with_referred_pages(pages), f"{folder}/streams")
     return read_records(normalise_archives(archives, f"{folder}/records"))
