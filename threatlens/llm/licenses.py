@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from threatlens.llm.hashing import hashed_texts
 from threatlens.llm.workers import importable
 
 NONE, UNKNOWN = "none", "unknown"
+WRAPPED = 8  # a statement may go on over so many lines
 
 #: Usual ways to state each licence.
 TEMPLATES = {
@@ -124,11 +126,36 @@ def fit_licences(docs: DataFrame, paragraphs: int = 2000, copies: int = 20, step
     return LicenceModel(names, features, weights, min(max(certain, 0.3), 0.9))
 
 
+def statements(lines: list[str], telling: list[int], model: LicenceModel) -> list[tuple[int, tuple[str, float, float]]]:
+    """First line and judgement of each licence statement in ``lines``, in order; none share a line.
+
+    Statements begin and end on ``telling`` lines, those with a word that the classifier knows, and no blank
+    line is within. All such runs of up to ``WRAPPED`` lines are judged. Of runs that overlap, a named one
+    stands before an unknown one, then the one most like its template, then the shorter of named ones.
+    """
+    found = []
+    for k, first in enumerate(telling):
+        for last in telling[k:]:
+            if last - first >= WRAPPED or not all(map(str.strip, lines[first : last + 1])):
+                break
+            if judged := model.judge(" ".join(lines[first : last + 1])):
+                named = judged[0] != UNKNOWN
+                found.append((not named, -judged[2], last - first if named else first - last, first, last, judged))
+    taken: set[int] = set()
+    kept = []
+    for *_, first, last, judged in sorted(found):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            kept.append((first, judged))
+    return sorted(kept)
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph, start, family, probability, similarity``: a row for each licence statement.
 
-    Every line of every whole text is a paragraph; ``start`` counts characters before it. Lines without
-    any word that the classifier knows are ordinary prose by its bias alone and are passed over. Texts
+    A statement may be wrapped over several lines; ``paragraph`` is the number of its first line in the whole
+    text, and ``start`` counts characters before that. Lines without any word that the classifier knows are
+    ordinary prose by its bias alone, and no statement begins or ends there. Texts
     that are null, empty or without a licence give no row; repeated rows each give theirs.
     """
     model = fit_licences(docs)
@@ -141,11 +168,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
             for doc_id, text, (hashes, _) in zip(batch["doc_id"], batch["text"], hashed_texts(batch["text"])):
                 if not len(known.positions(hashes)):
                     continue
-                start, lines = 0, text.split("\n")
-                for k, (line, (own, _)) in enumerate(zip(lines, hashed_texts(lines))):
-                    if len(known.positions(own)) and (judged := model.judge(line)):
-                        rows.append((doc_id, k, start, *judged))
-                    start += len(line) + 1
+                lines = text.split("\n")
+                telling = [k for k, (own, _) in enumerate(hashed_texts(lines)) if len(known.positions(own))]
+                starts = [0, *accumulate(len(line) + 1 for line in lines)]
+                rows.extend((doc_id, k, starts[k], *judged) for k, judged in statements(lines, telling, model))
             yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "family", "probability", "similarity"])
 
     return importable(docs).select("doc_id", "text").mapInPandas(
