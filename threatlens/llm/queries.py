@@ -15,6 +15,7 @@ from threatlens.llm import (
     near_duplicates,
     packing,
     quality,
+    search,
     token_counts,
     toxicity,
     warc,
@@ -73,3 +74,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archive_pages(_table(spark, tables_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
