@@ -16,6 +16,7 @@ from threatlens.llm import (
     packing,
     quality,
     search,
+    spelling,
     token_counts,
     toxicity,
     warc,
@@ -78,3 +79,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variants among the documents' words after one letter is dropped from one run in 97, by a hash."""
+    return spelling.group_spellings(_table(spark, tables_dir, "documents"), one_in=97)
