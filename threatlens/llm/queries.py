@@ -13,6 +13,7 @@ from threatlens.llm import (
     licenses,
     mixing,
     near_duplicates,
+    ngram_scores,
     packing,
     quality,
     search,
@@ -84,3 +85,7 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variants among the documents' words after one letter is dropped from one run in 97, by a hash."""
     return spelling.group_spellings(_table(spark, tables_dir, "documents"), one_in=97)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ngram_scores.score_documents(_table(spark, tables_dir, "documents"))
