@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from threatlens.llm import ngram_scores
+from threatlens.llm import exchange, ngram_scores
 
 
 def tokens(text: str | None) -> list[str]:
@@ -38,7 +38,7 @@ def corpus() -> list[tuple]:
 
 
 def test_counts_and_base_scores_are_exact_and_contexts_help(spark, corpus, monkeypatch):
-    monkeypatch.setattr(ngram_scores, "SHARD_KEYS", 10_000)
+    monkeypatch.setattr(exchange, "SHARD_KEYS", 10_000)
     docs = spark.createDataFrame(corpus, "doc_id long, text string").repartition(3)
     learned = Counter(t for i, text in corpus if remainder(i) for t in tokens(text))
     total, types = sum(learned.values()), len(learned)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from threatlens.session import new_output_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again, so that lost executors never repeat its work."""
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that lost executors never repeat its work.
+
+    ``options`` are those of Spark's Parquet writer.
+    """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -20,27 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.documents import stored
+from threatlens.llm.exchange import answered, corpus_counts, from_planes, shards_for, to_planes
 from threatlens.llm.hashing import mix
 from threatlens.llm.words import VISIBLE_BYTES, split_words
 from threatlens.llm.workers import importable
 
 HELD_OUT, DELETED, LEARNED = 0, 1, 2
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n") & ~1)  # no word holds a line end
-BLOCK_BYTES = 16 << 20
-SHARD_KEYS = 1 << 22  # at most, about, that one task sums at a time
+BLOCK_BYTES = 8 << 20
 BLOCK = "block string, part int, n_tokens long, doc_ids binary, no_id binary, sizes binary, words binary, tokens binary"
 
 
-def to_planes(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second bytes and so on, since the high ones are mostly equal and compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
-
-
-def from_planes(data: bytes, dtype: type) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
-
-
 def part_of(doc_id: Column) -> Column:
     """Whether a document is held out, deleted from the first counts, or learned from at once."""
     remainder = F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 10
@@ -91,73 +81,22 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(packed, BLOCK)
 
 
-def block_grams(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Keys of each token and of each token with the one before it; words are even, bigrams odd.
+def block_grams(block: pd.Series) -> np.ndarray:
+    """Keys of each token of a block and of each token with the one before it; words are even, bigrams odd.
 
     A block begins as if after the end of a document, like each of its documents.
     """
-    ones = words[tokens]
+    ones = from_planes(block.words, np.uint64)[from_planes(block.tokens, np.uint32)]
     before = np.concatenate(([END], ones[:-1]))
     return np.concatenate([ones, mix(before * np.uint64(0x9E3779B97F4A7C15) + ones) | np.uint64(1)])
 
 
-def _bounds(shards: int) -> np.ndarray:
-    return np.array([k * (1 << 64) // shards for k in range(1, shards)], np.uint64)
-
-
-def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
-    """``block, part, shard, learned, all, vocabulary``: for each block and range of keys, the corpus counts of its keys in order.
-
-    ``learned`` leaves out the deleted documents. ``vocabulary`` is the number of distinct learned words of the
-    range, in one of its rows.
-    """
-    bounds = _bounds(shards)
-
-    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, part, words, tokens in zip(batch["block"], batch["part"], batch["words"], batch["tokens"]):
-                keys, counts = np.unique(block_grams(from_planes(words, np.uint64), from_planes(tokens, np.uint32)), return_counts=True)
-                cuts = np.searchsorted(keys, bounds)
-                gaps = np.split(np.diff(keys, prepend=np.uint64(0)), cuts)
-                firsts = keys[np.minimum([0, *cuts], len(keys) - 1)]
-                found = [
-                    (block, part, shard, np.append(first, gap[1:]), count.astype(np.uint64))
-                    for shard, (first, gap, count) in enumerate(zip(firsts, gaps, np.split(counts, cuts))) if len(gap)
-                ]
-                yield pd.DataFrame({
-                    "block": block, "part": part, "shard": [f[2] for f in found],
-                    "keys": [to_planes(f[3]) for f in found], "counts": [to_planes(f[4]) for f in found],
-                })
-
-    def summed(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")
-        keys = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in rows["keys"]]
-        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = {}
-        for name, parts in {"learned": {LEARNED}, "all": {LEARNED, DELETED}}.items():
-            counts = [from_planes(c, np.uint64) * np.uint64(part in parts) for part, c in zip(rows["part"], rows["counts"])]
-            totals[name] = np.bincount(places, np.concatenate(counts), len(distinct)).astype(np.uint64)
-        vocabulary = int(((totals["all"] > 0) & (distinct % np.uint64(2) == 0)).sum())
-        own = np.split(places, np.cumsum([len(k) for k in keys])[:-1])
-        return pd.DataFrame({
-            "block": rows["block"], "part": rows["part"], "shard": rows["shard"],
-            "learned": [to_planes(totals["learned"][p]) for p in own], "all": [to_planes(totals["all"][p]) for p in own],
-            "vocabulary": [vocabulary, *[0] * (len(rows) - 1)],
-        })
-
-    keys = importable(blocks).select("block", "part", "words", "tokens").mapInPandas(
-        asked, "block string, part int, shard int, keys binary, counts binary")
-    return keys.groupBy("shard").applyInPandas(
-        summed, "block string, part int, shard int, learned binary, all binary, vocabulary long")
-
-
 class Evidence:
     """Counts for each token of a block: its own, its context's and that of both together."""
 
     def __init__(self, block: pd.Series, answers: pd.DataFrame, counts: str):
-        tokens = from_planes(block["tokens"], np.uint32)
-        keys, places = np.unique(block_grams(from_planes(block["words"], np.uint64), tokens), return_inverse=True)
-        found = np.concatenate([from_planes(c, np.uint64) for c in answers.sort_values("shard")[counts]])
+        keys, places = np.unique(block_grams(block), return_inverse=True)
+        found = answered(answers, counts)
         self.word, self.pair = np.split(found[places].astype(float), 2)
         at = np.searchsorted(keys, END)  # every document has an end
         self.context = np.concatenate(([float(found[at])], self.word[:-1]))
@@ -206,11 +145,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     the text, and ``base_score`` that of single words with a tenth added to each count. Repeated rows each
     give a row and count as often; without any document to learn from, all words are equally likely.
     """
-    blocks = stored(pack_blocks(docs), "token-blocks")
+    blocks = stored(pack_blocks(docs), "token-blocks", compression="zstd")
     sizes = {r["part"]: r["n"] for r in blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect()}
-    shards = 1 + 2 * sum(sizes.values()) // SHARD_KEYS
-    answers = stored(corpus_counts(blocks, shards), "corpus-counts")
-    types = (answers.agg(F.sum("vocabulary")).first()[0] or 0) + 1
+    keys = blocks.select("block", "part", "words", "tokens")
+    answers = stored(corpus_counts(keys, block_grams, shards_for(2 * sum(sizes.values())), {
+        "learned": ({LEARNED}, {DELETED}), "all": ({LEARNED, DELETED}, {HELD_OUT, DELETED, LEARNED}),
+    }), "corpus-counts", compression="zstd")
+    types = (answers.agg(F.sum("even_keys")).first()[0] or 0) + 1
     learned, train_tokens = sizes.get(LEARNED, 0), sizes.get(LEARNED, 0) + sizes.get(DELETED, 0)
 
     def binned(key: tuple, own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
