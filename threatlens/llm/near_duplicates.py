@@ -13,19 +13,24 @@ from functools import cache
 from hashlib import blake2b
 from itertools import combinations
 from math import ceil, comb
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.llm.documents import stored
+from threatlens.llm.documents import partitions_of, stored
+from threatlens.llm.exchange import answered, corpus_counts, shards_for
 from threatlens.llm.hashing import hashed_texts, mix, occurrences, shingle_hashes
 from threatlens.llm.workers import importable
 
 SHINGLE = 5
 SAMPLED = 8
 SKETCHES = 48
+SHINGLES_AT_ONCE = 1 << 20
+COMPARED_TEXTS = 512  # of a bucket, with as many others
+COLUMNS_AT_ONCE = 1 << 13
 SHORT = 44  # shingles of the longer of two texts that meet by their least shingles
 
 
@@ -154,45 +159,135 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return joined.select("center", "other", alike("center_text", "other_text").alias("alike"))
 
 
-def _dealt(members: DataFrame, drawn: int) -> DataFrame:
-    """``members`` (``key, node, root``) of the buckets that hold several classes, with ``center``.
+def rare_keys(texts: DataFrame, least: float) -> DataFrame:
+    """``node, size, keys, shared`` of ``texts`` (``node, text``): the rarest shingles of each text that others have too.
 
-    A bucket's centres are its least and greatest text and about ``drawn`` others, or all if it has no more.
+    Two texts that are ``least`` alike share most of their shingles. If each puts the rarer ones first, by
+    how many of ``texts`` have them, they share one among the first few, which are the keys. A passage that
+    many texts share, but which does not make them alike, so gives no key. ``size`` is the number of a text's
+    shingles, and ``shared`` has the lower halves of those that others have.
+    """
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shingles = [labelled_shingles(words) for words, _ in hashed_texts(batch["text"])]
+            sizes = np.array([len(s) for s in shingles], np.int64)
+            groups = np.cumsum(sizes) // SHINGLES_AT_ONCE
+            for group in np.unique(groups):
+                own = np.flatnonzero(groups == group)
+                yield pd.DataFrame({
+                    "block": [uuid4().hex], "part": [0], "nodes": [batch["node"].to_numpy()[own].tobytes()],
+                    "sizes": [sizes[own].tobytes()], "shingles": [np.concatenate([shingles[k] for k in own]).tobytes()]})
+
+    def shingles_of(block: pd.Series) -> np.ndarray:
+        return np.frombuffer(block.shingles, np.uint64)
+
+    def chosen(key: tuple, own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        block = own.iloc[0]
+        sizes, shingles = np.frombuffer(block.sizes, np.int64), shingles_of(block)
+        _, places = np.unique(shingles, return_inverse=True)
+        held = answered(found, "texts")[places]
+        text = np.repeat(np.arange(len(sizes)), sizes)  # each text's shingles, the rarest first
+        order = np.lexsort((shingles, held, text))
+        starts = np.cumsum(sizes) - sizes
+        keys, shared = [], []
+        for start, size in zip(starts.tolist(), sizes.tolist()):
+            own = order[start : start + size]
+            own, unique = shingles[own[held[own] > 1]], int((held[own] == 1).sum())
+            keys.append(own[: max(0, size - _shared(size, least) + 1 - unique)].view(np.int64))
+            shared.append(own.astype(np.uint32).tobytes())
+        return pd.DataFrame({"node": np.frombuffer(block.nodes, np.int64), "size": sizes, "keys": keys, "shared": shared})
+
+    blocks = stored(importable(texts).select("node", "text").mapInPandas(
+        packed, "block string, part int, nodes binary, sizes binary, shingles binary"), "shingle-blocks")
+    total = blocks.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
+    counts = corpus_counts(blocks.select("block", "part", "shingles"), shingles_of, shards_for(total // 8), {"texts": ({0}, {0})})
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(chosen, "node long, size long, keys array<long>, shared binary")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """``members`` (``key, node, root``) of the buckets that hold several classes, with the bucket's size ``n``.
+
+    Of buckets with the same texts, one is left.
     """
     buckets = members.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("node").alias("first"), F.max("node").alias("last"),
-        F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    draw = F.pmod(F.xxhash64("node", F.lit(drawn)), F.lit(1 << 30)) / float(1 << 30)
-    center = F.col("node").isin(F.col("first"), F.col("last")) | (draw * F.col("n") < drawn)
-    return stored(members.join(buckets, "key").select("key", "node", "root", center.alias("center")), "buckets")
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("texts"))
+    return members.join(buckets.filter("low < high").groupBy("texts", "n").agg(F.min("key").alias("key")).select("key", "n"), "key")
+
+
+def common_shingles(shared: list[np.ndarray]) -> np.ndarray:
+    """How many values every two of ``shared`` have in common, as products of the columns that say which text has which value."""
+    text = np.repeat(np.arange(len(shared)), [len(s) for s in shared])
+    _, column, held = np.unique(np.concatenate(shared), return_inverse=True, return_counts=True)
+    known = np.flatnonzero(held > 1)
+    place = np.full(len(held), -1)
+    place[known] = np.arange(len(known))
+    order = np.argsort(place[column], kind="stable")
+    text, column = text[order], place[column][order]
+    common = np.zeros((len(shared), len(shared)), np.float32)
+    for start in range(0, len(known), COLUMNS_AT_ONCE):
+        own = slice(*np.searchsorted(column, [start, start + COLUMNS_AT_ONCE]))
+        has = np.zeros((len(shared), min(COLUMNS_AT_ONCE, len(known) - start)), np.float32)
+        has[text[own], column[own] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def likely_pairs(rare: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """``center, other``: the pairs of ``rare`` (see ``rare_keys``) of different ``roots`` that share a key and enough shingles.
+
+    All texts of a bucket are compared with one another, some hundreds with some hundreds at a time, so a large bucket
+    is work for many tasks, and only pairs that may be alike leave them.
+    """
+    def compared(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
+        texts = texts.sort_values("node")
+        size, root, node = (texts[c].to_numpy() for c in ("size", "root", "node"))
+        common = common_shingles([np.frombuffer(s, np.uint32) for s in texts["shared"]])
+        enough = common * (1 + least) >= least * np.add.outer(size, size) - 1e-3
+        one, other = np.nonzero(np.triu(enough & (root[:, None] != root), 1))
+        return pd.DataFrame({"center": node[one], "other": node[other]})
+
+    keyed = rare.select(F.explode("keys").alias("key"), "node").join(roots, "node", "left")
+    mixed = _mixed(keyed.select("key", "node", F.coalesce("root", "node").alias("root")))
+    parts = F.ceil(F.col("n") / COMPARED_TEXTS).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    met = mixed.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+    met = met.select("key", "node", "root", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other_part"))
+    whole = importable(met).join(rare.select("node", "size", "shared"), "node")
+    # By bytes this is little data, so the number of tasks is set here.
+    return whole.repartition(partitions_of(rare), "key", "part", "other_part").groupBy("key", "part", "other_part").applyInPandas(compared, "center long, other long").distinct()
+
+
+def _central(mixed: DataFrame) -> DataFrame:
+    """``center, other`` of ``mixed`` (see ``_mixed``): each bucket's texts with the one that shares most keys with others.
+
+    An original shares more with its edited copies than they do with one another.
+    """
+    shares = mixed.groupBy("node").agg(F.sum("n").alias("shares"))
+    first = mixed.join(shares, "node").groupBy("key").agg(F.max(F.struct("shares", "node")).getField("node").alias("center"))
+    return mixed.join(first, "key").filter("node != center").select("center", F.col("node").alias("other")).distinct()
 
 
 def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``node, root`` of the distinct texts ``nodes`` (``node, keys``) that others are near; ``texts`` has ``node, text``.
 
-    Texts that share a sketch share a bucket. In each turn all texts of a bucket are compared with its centres
-    of other classes, and the centres, now compared with everything there, leave it. Turns go on until the
-    texts left in each bucket are of one class, so every two texts of a bucket are compared or tied through
-    others. A group of near texts of any size is mostly one class after the first turn, with two centres; each
-    further turn draws several times as many, so buckets of unlike texts end after a few turns as well.
+    Texts that share a sketch share a bucket, and are first compared with its most central text, which
+    makes one class of an original and its copies. Texts of buckets that still hold several classes, as where unlike
+    texts share long passages, are dealt anew by their ``rare_keys``, and all pairs of different classes that
+    meet there and may be alike are compared. So every two texts of a sketch's bucket are compared or tied.
     """
     met = nodes.select(F.explode("keys").alias("key"), "node", F.col("node").alias("root"))
-    drawn = 0
-    placed = _dealt(met, drawn)
-    involved = stored(texts.join(placed.select("node").distinct(), "node", "left_semi"), "candidate-texts")
-    roots = placed.select("node", "root").limit(0)
-    while not placed.isEmpty():
-        centers = placed.filter("center").select("key", F.col("node").alias("with"), F.col("root").alias("with_root"))
-        pairs = placed.join(centers, "key").filter("root != with_root and (not center or node < with)")
-        judged = stored(_verified(pairs.select(F.col("with").alias("center"), F.col("node").alias("other")).distinct(), involved, least), "verified-pairs")
-        links = judged.filter("alike").select(F.col("center").alias("a"), F.col("other").alias("b"))
-        if not links.isEmpty():
-            # Earlier links are in the roots, so each turn ties only its new ones to them.
-            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
-        left = placed.filter("not center").select("key", "node").join(roots, "node", "left")
-        drawn = max(8, 8 * drawn)
-        placed = _dealt(left.select("key", "node", F.coalesce("root", "node").alias("root")), drawn)
-    return roots
+    mixed = stored(_mixed(met), "buckets")
+    involved = stored(texts.join(mixed.select("node").distinct(), "node", "left_semi"), "candidate-texts")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        judged = stored(_verified(pairs, involved, least), "verified-pairs")
+        return judged.filter("alike").select(F.col("center").alias("a"), F.col("other").alias("b"))
+
+    roots = components(links(_central(mixed)))
+    left = mixed.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    unlike = involved.join(_mixed(left).select("node").distinct(), "node", "left_semi")
+    more = links(likely_pairs(stored(rare_keys(unlike, least), "rare-keys"), roots, least))
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
 def components(edges: DataFrame) -> DataFrame:
