@@ -21,6 +21,9 @@ from threatlens.llm.pieces import pieces
 from threatlens.llm.workers import importable
 
 
+STALLED = 20  # steps after which the gap to the targets must have shrunk
+
+
 @dataclass(frozen=True)
 class DomainModel:
     """Softmax regression over letter trigrams."""
@@ -32,6 +35,8 @@ class DomainModel:
 
     def posteriors(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Belief in each domain; a text without a letter has the shares of the labelled rows."""
+        if not self.names:
+            return [self.priors] * len(texts)
         found: list[np.ndarray] = []
         for vectors, totals in trigram_vectors(texts, self.idf):
             belief = _softmax(vectors @ self.weights[:-1] + self.weights[-1])
@@ -45,10 +50,11 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_domains(labelled: DataFrame, per_domain: int = 1000, steps: int = 150) -> DomainModel:
-    """Fit ``labelled`` (``text, domain``) on a sample of about ``per_domain`` texts of each domain."""
+    """Fit ``labelled`` (``text, domain``) on a sample of about ``per_domain`` texts of each domain.
+
+    Without any, the model knows no domain.
+    """
     names, at, grams = labelled_trigrams(labelled, "domain", per_domain)
-    if not names:
-        raise ValueError("The labelled table has no text with a domain")
     idf = inverse_frequencies(grams)
     vectors = np.hstack([weighted(grams, idf), np.ones((len(grams), 1))]).astype(np.float32)
     truth = np.eye(len(names), dtype=np.float32)[at]
@@ -56,7 +62,7 @@ def fit_domains(labelled: DataFrame, per_domain: int = 1000, steps: int = 150) -
     for _ in range(steps if len(vectors) else 0):
         speed = 0.9 * speed + vectors.T @ (truth - _softmax(vectors @ weights)) / len(vectors)
         weights = weights + 2.0 * speed - 1e-4 * weights
-    priors = truth.mean(axis=0) if len(truth) else np.full(len(names), 1 / len(names))
+    priors = truth.mean(axis=0) if len(truth) else np.zeros(len(names))
     return DomainModel(names, idf, weights, priors)
 
 
@@ -64,9 +70,9 @@ def with_posteriors(docs: DataFrame, model: DomainModel, vocabulary: str) -> Dat
     """``row`` (all columns of ``docs``), ``n_tokens`` in ``vocabulary`` and ``posteriors``, by ``model.names``."""
     @F.pandas_udf("n_tokens long, posteriors array<double>")
     def judged(texts: pd.Series) -> pd.DataFrame:
-        known, whole = pieces(vocabulary, count=True), texts.tolist()
+        known, whole = pieces(vocabulary), texts.tolist()
         return pd.DataFrame({
-            "n_tokens": np.array([sum(known.of_text(t or "")) for t in whole], dtype=np.int64),
+            "n_tokens": np.array([known.count(t or "") for t in whole], dtype=np.int64),
             "posteriors": pd.Series(model.posteriors(whole), dtype=object),
         })
 
@@ -82,13 +88,17 @@ def _rates(posteriors: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return rates
 
 
-def fit_rates(scored: DataFrame, names: list[str], targets: dict[str, float], tolerance: float = 1e-4, most_steps: int = 60) -> np.ndarray:
+def fit_rates(scored: DataFrame, names: list[str], targets: dict[str, float], most_growth: float = 4.0, tolerance: float = 1e-4) -> np.ndarray:
     """Gradient steps whose rates bring each domain's share of all tokens to ``targets``.
 
     ``scored`` is read once for each step; a task sums its documents' expected tokens by domain, so only
     those few sums travel. The rates of a document follow from its posteriors and the steps so far, so
-    nothing else is kept. The total is the least that asks for no fewer tokens of a domain than there are.
+    nothing else is kept. The total is the least that asks for no fewer tokens of a domain than there are, but at
+    most ``most_growth`` times the tokens of all. Steps go on until every share is within ``tolerance`` of the total;
+    an error names the gap if they no longer bring it nearer, as where no document is of a domain with a target.
     """
+    if not names:
+        return np.zeros((0, 0))
     weights = np.array([targets.get(n, 0.0) for n in names], dtype=float)
     if weights.sum() <= 0:
         raise ValueError(f"No target is for a domain of the labelled table: {names}")
@@ -109,14 +119,15 @@ def fit_rates(scored: DataFrame, names: list[str], targets: dict[str, float], to
 
     steps = np.zeros((0, len(names)))
     now, curve = totals(steps)
-    wanted = weights * max((n / w for n, w in zip(now, weights) if w > 0), default=0.0)
-    for _ in range(most_steps):
-        excess = now - wanted
-        if np.abs(excess).max() <= tolerance * max(wanted.sum(), 1.0):
-            break
+    wanted = weights * min(max((n / w for n, w in zip(now, weights) if w > 0), default=0.0), most_growth * now.sum())
+    gaps = [np.abs(now - wanted).max()]
+    while gaps[-1] > tolerance * max(wanted.sum(), 1.0):
+        if len(gaps) > STALLED and gaps[-1] > 0.9 * gaps[-1 - STALLED]:
+            raise ValueError(f"The targets cannot be met: {dict(zip(names, (now / now.sum()).round(4)))} instead of {dict(zip(names, weights.round(4)))}")
         # The least-squares gradient, scaled by each domain's own curvature.
-        steps = np.vstack([steps, excess / np.maximum(curve, 1.0)])
+        steps = np.vstack([steps, (now - wanted) / np.maximum(curve, 1.0)])
         now = totals(steps)[0]
+        gaps.append(np.abs(now - wanted).max())
     return steps
 
 
@@ -136,10 +147,11 @@ def rated(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], vocab
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], vocabulary: str) -> DataFrame:
     """``doc_id, n_tokens, domain, posterior, rate`` of every document: its likeliest domain, and its rate.
 
-    Null and empty texts have no tokens and get a rate like any other; repeated rows each give a row.
+    Null and empty texts have no tokens and get a rate like any other; repeated rows each give a row. If no labelled
+    text has a domain, documents have none and keep rate 1; an empty table gives no row.
     """
     rows, model = rated(docs.select("doc_id", "text"), labelled, targets, vocabulary)
-    names = F.array(*[F.lit(n) for n in model.names])
+    names = F.array(*[F.lit(n) for n in model.names]).cast("array<string>")
     top = F.array_max("posteriors")
     domain = F.element_at(names, F.array_position("posteriors", top).cast("int"))
     return rows.select("row.doc_id", "n_tokens", domain.alias("domain"), top.alias("posterior"), "rate")

@@ -27,7 +27,7 @@ SLOTS = "length long, first_rank long, last_rank long, sequence long, each long,
 def cut_documents(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each text's ids and the end mark, cut every ``limit`` ids."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, end = pieces(vocabulary, count=False), np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        known, end = pieces(vocabulary), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -1,7 +1,8 @@
 """Token ids of whole texts, found once for each distinct run of characters between white space.
 
 The vocabulary's tokenizer never forms a token across white space, so a text's ids are those of its
-runs, one after another. Each Python worker keeps the runs it has met, up to ``KEPT`` of them.
+runs, one after another. Each Python worker keeps the short runs it has met, up to ``KEPT`` of them, for all
+operators together.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 KEPT = 1_000_000
+KEPT_LETTERS = 64  # of a run or part that is kept
 SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")  # the split that _PARTS restates
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
@@ -21,18 +23,14 @@ _CONTROLS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the token
 
 
 class Pieces:
-    """Ids of runs as little-endian unsigned 32-bit bytes, or their number if ``count`` is true.
+    """Ids of runs as little-endian unsigned 32-bit bytes."""
 
-    ``runs`` answers for known runs; ``learn`` finds those of a list of texts that are not known yet.
-    """
-
-    def __init__(self, path: str, count: bool):
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.count = count
-        self.runs: dict[str, object] = {}
-        self.parts: dict[str, object] = {}
+        self.runs: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         if any(re.search(r"\s", s) for s in self.special) or SPLIT not in self.tokenizer.to_str():
             raise ValueError(f"{path} does not split texts at white space")
@@ -40,23 +38,22 @@ class Pieces:
         letters = [chr(c) for c in range(0xC0, 0x100)]
         self.alphabet = str.maketrans({c: bytes_as_text.pre_tokenize_str(c)[0][0] for c in letters})
 
-    def _of_part(self, part: str):
+    def _of_part(self, part: str) -> bytes:
         known = self.parts.get(part)
         if known is None:
             tokens = self.tokenizer.model.tokenize(part.translate(self.alphabet))
-            known = len(tokens) if self.count else np.array([t.id for t in tokens], "<u4").tobytes()
-            self.parts[part] = known
+            known = np.array([t.id for t in tokens], "<u4").tobytes()
+            if len(part) <= KEPT_LETTERS:
+                self.parts[part] = known
         return known
 
-    def _of_run(self, run: str):
+    def _of_run(self, run: str) -> bytes:
         if _PLAIN.fullmatch(run) and not any(s in run for s in self.special):
-            found = [self._of_part(p) for p in _PARTS.findall(run.lower())]
-            return sum(found) if self.count else b"".join(found)
-        ids = self.tokenizer.encode(run, add_special_tokens=False).ids
-        return len(ids) if self.count else np.array(ids, "<u4").tobytes()
+            return b"".join(map(self._of_part, _PARTS.findall(run.lower())))
+        return np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def of_text(self, text: str) -> list:
-        """What each run of the whole text gives, in order."""
+    def of_text(self, text: str) -> list[bytes]:
+        """The ids of each run of the whole text, in order."""
         runs = re.split(r"[ \t\n\r]+", text) if any(c in text for c in _CONTROLS) else text.split()
         known = self.runs
         found = list(map(known.get, runs))
@@ -69,17 +66,23 @@ class Pieces:
                     run = runs[k]
                     value = known.get(run)
                     if value is None:
-                        value = known[run] = self._of_run(run)
+                        value = self._of_run(run)
+                        if len(run) <= KEPT_LETTERS:
+                            known[run] = value
                     found[k] = value
         return found
 
+    def count(self, text: str) -> int:
+        """How many ids the whole text has."""
+        return sum(map(len, self.of_text(text))) // 4
+
 
-_LOADED: dict[tuple[str, bool], Pieces] = {}
+_LOADED: dict[str, Pieces] = {}
 
 
-def pieces(path: str, count: bool) -> Pieces:
+def pieces(path: str) -> Pieces:
     """The worker's one ``Pieces`` for a vocabulary file, kept from task to task."""
-    key = (str(Path(path)), count)
+    key = str(Path(path))
     if key not in _LOADED:
-        _LOADED[key] = Pieces(key[0], count)
+        _LOADED[key] = Pieces(key)
     return _LOADED[key]

@@ -20,10 +20,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     repeated rows each give a row.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = pieces(vocabulary, count=True)
+        known = pieces(vocabulary)
         for batch in batches:
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": [sum(known.of_text(t)) for t in batch["text"]]
+                "doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": [known.count(t) for t in batch["text"]]
             })
 
     text = F.coalesce("text", F.lit(""))
