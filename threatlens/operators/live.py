@@ -47,13 +47,13 @@ def latest_events(feed: DataFrame, k: int = 15) -> DataFrame:
     return format_latest(newest_rows(feed, k))
 
 
-def kpi_partials(feed: DataFrame) -> DataFrame:
-    """Per attack type: rows, severity sum and count, and 'Success' rows.
+def kpi_partials(feed: DataFrame, *by: str) -> DataFrame:
+    """Per attack type (and ``by``): rows, severity sum and count, and 'Success' rows.
 
     These partial sums combine by addition, so they can be kept up to date
     incrementally by a stream and merged into :func:`kpis_from_partials`.
     """
-    return feed.groupBy("attack_type").agg(
+    return feed.groupBy(*by, "attack_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("severity").cast("long")).alias("severity_sum"),
         F.count("severity").alias("severity_n"),
@@ -61,10 +61,10 @@ def kpi_partials(feed: DataFrame) -> DataFrame:
     )
 
 
-def kpis_from_partials(partials: DataFrame) -> DataFrame:
-    """One KPI row: events, most frequent type (ties to the smallest text), mean severity, success %."""
+def kpis_from_partials(partials: DataFrame, *by: str) -> DataFrame:
+    """One KPI row, or one for each group ``by``: events, most frequent type (ties to the smallest text), mean severity, success %."""
     top_key = F.when(F.col("attack_type").isNotNull(), F.struct((-F.col("events")).alias("n"), F.col("attack_type")))
-    agg = partials.agg(
+    agg = partials.groupBy(*by).agg(
         F.sum("events").alias("events"),
         F.min_by("attack_type", top_key).alias("top_attack_type"),
         F.sum("severity_sum").alias("severity_sum"),
@@ -73,6 +73,7 @@ def kpis_from_partials(partials: DataFrame) -> DataFrame:
     )
     events = F.coalesce(F.col("events"), F.lit(0)).cast("long")
     return agg.select(
+        *by,
         events.alias("events"),
         F.col("top_attack_type"),
         F.try_divide(F.col("severity_sum").cast("double"), F.nullif(F.col("severity_n"), F.lit(0))).alias("avg_severity"),
@@ -83,3 +84,8 @@ def kpis_from_partials(partials: DataFrame) -> DataFrame:
 def live_kpis(feed: DataFrame) -> DataFrame:
     """Live headline metrics over the whole feed history."""
     return kpis_from_partials(kpi_partials(feed))
+
+
+def daily_kpis(history: DataFrame) -> DataFrame:
+    """The headline metrics of each ``feed_date``; events without a time form a day of their own, null."""
+    return kpis_from_partials(kpi_partials(history, "feed_date"), "feed_date")

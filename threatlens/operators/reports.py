@@ -308,3 +308,20 @@ def cube_charts(cube: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
         "top_countries_by_loss": countries.agg(F.coalesce(F.sum("loss_sum"), F.lit(0.0)).alias("total_loss_M"))
         .orderBy(F.desc("total_loss_M"), F.asc("Country")).limit(15),
     }
+
+
+def yearly_attack_report(selected: DataFrame) -> DataFrame:
+    """Incidents, their share, losses, users, countries and mean measures of each year and attack type of a selection."""
+    groups = selected.groupBy("Year", "Attack_Type").agg(
+        F.count("*").alias("incidents"),
+        F.coalesce(F.sum("Financial_Loss_M"), F.lit(0.0)).alias("total_loss_M"),
+        F.avg("Financial_Loss_M").alias("avg_loss_M"),
+        F.coalesce(F.sum("Affected_Users"), F.lit(0)).alias("affected_users"),
+        F.count_distinct("Country").alias("countries"),
+        F.avg("t2_avg_severity").alias("avg_severity"),
+        F.avg("t3_avg_data_GB").alias("avg_data_GB"),
+    )
+    share = 100.0 * F.col("incidents") / F.sum("incidents").over(Window.partitionBy())  # over a few groups, not rows
+    return groups.select(
+        "Year", "Attack_Type", "incidents", share.alias("share_pct"), "total_loss_M", "avg_loss_M", "affected_users",
+        "countries", "avg_severity", "avg_data_GB")

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.operators import live, reports
-from threatlens.plans.consolidation import CONSOLIDATED_CTE_SQL, consolidated_plan
-from threatlens.session import shared_dir
+from threatlens.plans.consolidation import CONSOLIDATE_INCIDENTS_SQL, CONSOLIDATED_CTE_SQL, consolidated_plan, write_consolidated
+from threatlens.session import new_output_dir, shared_dir
 from threatlens.schemas import CONSOLIDATED
 from threatlens.sources import tables
-from threatlens.sources.feed import feed_scan
+from threatlens.sources.feed import archive_feed, feed_scan
 from threatlens.sources.parquet import partitioned_scan
 
 # The selection of the dashboard's filter check: years, types and industries.
@@ -169,6 +169,25 @@ def dashboard_refresh(
     return dashboard_snapshot(consolidated, feed_scan(spark, feed_path, fmt=feed_format), years, types, industries)
 
 
+def archive_live_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the feed as daily history and report the headline figures of each day in it."""
+    return live.daily_kpis(archive_feed(tables.feed_events(spark, tables_dir), new_output_dir(spark, "feed-history")))
+
+
+def pruned_report(spark: SparkSession, table_path: str, years: tuple[int, int], types: Sequence[str]) -> DataFrame:
+    """The report per year and attack type of a selection, from the consolidated table at ``table_path``.
+
+    Only the folders of the selected years and types are opened.
+    """
+    return reports.yearly_attack_report(reports.filter_incidents(partitioned_scan(spark, table_path, CONSOLIDATED), years, types))
+
+
+def partition_pruned_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of DDoS and ransomware from 2020 to 2022, from a freshly written consolidated table."""
+    written = write_consolidated(spark, tables_dir, new_output_dir(spark, "consolidated"))
+    return pruned_report(spark, written.path, (2020, 2022), ("DDoS", "Ransomware"))
+
+
 def dashboard_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole dashboard refresh over the default selection."""
     return dashboard_snapshot(consolidated_plan(spark, tables_dir), tables.feed_events(spark, tables_dir))
@@ -272,3 +291,24 @@ SELECT count(*) AS events,
        avg(severity) AS avg_severity,
        CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE outcome = 'Success') / count(*) END AS success_rate_pct
 FROM feed_events"""
+
+
+ARCHIVE_LIVE_FEED_SQL = """
+WITH days AS (SELECT CAST(timestamp AS DATE) AS feed_date, * FROM feed_events),
+counts AS (
+  SELECT feed_date, attack_type, row_number() OVER (PARTITION BY feed_date ORDER BY count(*) DESC, attack_type) AS place
+  FROM days WHERE attack_type IS NOT NULL GROUP BY feed_date, attack_type)
+SELECT feed_date, count(*) AS events,
+       (SELECT attack_type FROM counts WHERE place = 1 AND counts.feed_date IS NOT DISTINCT FROM days.feed_date) AS top_attack_type,
+       avg(severity) AS avg_severity, 100.0 * count(*) FILTER (WHERE outcome = 'Success') / count(*) AS success_rate_pct
+FROM days GROUP BY feed_date"""
+
+PARTITION_PRUNED_REPORTS_SQL = f"""
+WITH selected AS (
+  SELECT * FROM ({CONSOLIDATE_INCIDENTS_SQL})
+  WHERE Year BETWEEN 2020 AND 2022 AND Attack_Type IN ('DDoS', 'Ransomware') AND Target_Industry IS NOT NULL)
+SELECT Year, Attack_Type, count(*) AS incidents, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct,
+       coalesce(sum(Financial_Loss_M), 0) AS total_loss_M, avg(Financial_Loss_M) AS avg_loss_M,
+       CAST(coalesce(sum(Affected_Users), 0) AS BIGINT) AS affected_users, count(DISTINCT Country) AS countries,
+       avg(t2_avg_severity) AS avg_severity, avg(t3_avg_data_GB) AS avg_data_GB
+FROM selected GROUP BY Year, Attack_Type"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.operators.consolidate import SamplingPlan, consolidate
+from threatlens.operators.features import MIXED
+from threatlens.operators.models import classify_sessions
 from threatlens.plans.consolidation import Consolidation, write_audited
 from threatlens.schemas import ATTACK_SESSIONS, INCIDENTS, SECURITY_EVENTS
 from threatlens.sources.csv import EVENT_HEADERS, INCIDENT_HEADERS, export_scan
@@ -23,6 +25,11 @@ def incidents_and_events(spark: SparkSession, incidents_dir: str, events_dir: st
     )
 
 
+def classify_exports(spark: SparkSession, sessions_dir: str, model_path: str) -> DataFrame:
+    """Attack types of newly exported sessions, as the forest saved at ``model_path`` predicts them."""
+    return classify_sessions(export_scan(spark, sessions_dir, ATTACK_SESSIONS, {}), model_path, MIXED)
+
+
 def consolidate_exports(
     spark: SparkSession, incidents_dir: str, events_dir: str, sessions_dir: str, out_path: str,
     sampling: SamplingPlan = SamplingPlan(event_fraction=None, session_rows=None), mode: str = "errorifexists",

@@ -97,6 +97,12 @@ def forest_mixed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored
 
 
+def save_attack_type_forest(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Train the tuned forest on the mixed features once and save it for later sessions."""
+    prepared = _prepared(spark, tables_dir, feat.MIXED)
+    models.save_classifier(models.tune_forest(prepared).model, prepared, path)
+
+
 def tune_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated weighted F1 of every forest setting in the search grid."""
     return models.search_table(spark, models.tune_forest(_prepared(spark, tables_dir, feat.MIXED)))

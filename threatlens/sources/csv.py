@@ -69,7 +69,7 @@ def csv_scan(
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def _converted(text: Column, wanted: T.DataType) -> Column:
+def converted(text: Column, wanted: T.DataType) -> Column:
     """The value of an export field: null for an empty field, and for text that does not fit ``wanted``.
 
     Whole numbers may end in ``.0``, as exports write them where the column has gaps.
@@ -92,4 +92,4 @@ def export_scan(spark: SparkSession, path: str, schema: T.StructType, mapping: M
     """
     text = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
     named = canonical_columns(text, mapping)
-    return named.select(*[_converted(F.col(f.name).cast("string"), f.dataType).alias(f.name) for f in schema.fields])
+    return named.select(*[converted(F.col(f.name).cast("string"), f.dataType).alias(f.name) for f in schema.fields])
