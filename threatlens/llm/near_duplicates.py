@@ -268,16 +268,19 @@ def _central(mixed: DataFrame) -> DataFrame:
 
 
 def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """``node, root`` of the distinct texts ``nodes`` (``node, keys``) that others are near; ``texts`` has ``node, text``.
+    """``node, root`` of the distinct texts ``nodes`` (``node, keys``) that others are near; ``texts`` has ``node, text``, repeats included.
 
     Texts that share a sketch share a bucket, and are first compared with its most central text, which
     makes one class of an original and its copies. Texts of buckets that still hold several classes, as where unlike
     texts share long passages, are dealt anew by their ``rare_keys``, and all pairs of different classes that
     meet there and may be alike are compared. So every two texts of a sketch's bucket are compared or tied.
     """
-    met = nodes.select(F.explode("keys").alias("key"), "node", F.col("node").alias("root"))
-    mixed = stored(_mixed(met), "buckets")
-    involved = stored(texts.join(mixed.select("node").distinct(), "node", "left_semi"), "candidate-texts")
+    met = nodes.select(F.explode("keys").alias("key"), "node")
+    crowded = met.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    met = stored(met.join(crowded, "key"), "shared-keys")  # few of all keys
+    mixed = stored(_mixed(met.withColumn("root", F.col("node"))), "buckets")
+    involved = texts.join(mixed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    involved = stored(involved, "candidate-texts")
 
     def links(pairs: DataFrame) -> DataFrame:
         judged = stored(_verified(pairs, involved, least), "verified-pairs")
@@ -328,7 +331,7 @@ def _members(docs: DataFrame, least: float) -> DataFrame:
     sketched = stored(_sketched(docs, least), "sketches")
     nodes = stored(sketched.groupBy("digest").agg(
         F.min("mark").alias("node"), F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "texts")
-    texts = docs.select(F.xxhash64("text").alias("node"), "text").dropDuplicates(["node"])
+    texts = docs.select(F.xxhash64("text").alias("node"), "text")
     roots = classes(nodes.select("node", "keys"), texts, least)
     rooted = nodes.select("digest", "node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.select("digest", "root").join(rooted.groupBy("root").agg(F.min("doc_id").alias("first")), "root")
