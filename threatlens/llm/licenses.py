@@ -7,7 +7,9 @@ a licence, but too unlike every family, is ``unknown``.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -56,6 +58,16 @@ def _grams(paragraph: str) -> set[str]:
     return {" ".join(words[k : k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1)}
 
 
+#: In how many families' templates each n-gram stands.
+_FAMILIES = Counter(g for own in TEMPLATES.values() for g in set().union(*map(_grams, own)))
+
+
+def likeness(grams: set[str], template: str) -> float:
+    """The share of the template's n-grams among ``grams``; the more families have an n-gram, the less it counts."""
+    own = {g: math.log((len(TEMPLATES) + 1) / _FAMILIES[g]) for g in _grams(template)}
+    return sum(weight for g, weight in own.items() if g in grams) / sum(own.values())
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """``weights`` has a row for each n-gram of ``features`` and a last one for the bias."""
@@ -74,7 +86,7 @@ class LicenceModel:
         if belief[self.names.index(NONE)] >= 0.5:
             return None
         best = max((k for k, n in enumerate(self.names) if n != NONE), key=lambda k: belief[k])
-        alike = max(len(own & grams) / len(own) for own in map(_grams, TEMPLATES[self.names[best]]))
+        alike = max(likeness(grams, t) for t in TEMPLATES[self.names[best]])
         sure = belief[best] >= self.certain and alike >= 0.5
         return self.names[best] if sure else UNKNOWN, float(belief[best]), alike
 

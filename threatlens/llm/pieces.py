@@ -22,6 +22,11 @@ _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-
 _CONTROLS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 
 
+def runs_of(text: str) -> list[str]:
+    """The text's runs of characters between white space, in order; some may be empty."""
+    return re.split(r"[ \t\n\r]+", text) if any(c in text for c in _CONTROLS) else text.split()
+
+
 class Pieces:
     """Ids of runs as little-endian unsigned 32-bit bytes."""
 
@@ -47,14 +52,15 @@ class Pieces:
                 self.parts[part] = known
         return known
 
-    def _of_run(self, run: str) -> bytes:
+    def of_run(self, run: str) -> bytes:
+        """The ids of one run, which is not kept."""
         if _PLAIN.fullmatch(run) and not any(s in run for s in self.special):
             return b"".join(map(self._of_part, _PARTS.findall(run.lower())))
         return np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
 
     def of_text(self, text: str) -> list[bytes]:
         """The ids of each run of the whole text, in order."""
-        runs = re.split(r"[ \t\n\r]+", text) if any(c in text for c in _CONTROLS) else text.split()
+        runs = runs_of(text)
         known = self.runs
         found = list(map(known.get, runs))
         if None in found:
@@ -66,7 +72,7 @@ class Pieces:
                     run = runs[k]
                     value = known.get(run)
                     if value is None:
-                        value = self._of_run(run)
+                        value = self.of_run(run)
                         if len(run) <= KEPT_LETTERS:
                             known[run] = value
                     found[k] = value

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Frequent function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Danish, Norwegian,
+#: Finnish and Indonesian.
 STOP_WORDS = (
     "a an and are as at be but by for from has have he in is it of on or that the their they this to was were which will with you "
     "aber als auch auf aus bei das dem den der des die ein eine einer er es für ich im ist mit nicht sich sie sind und von war wie wird zu "
@@ -19,13 +20,20 @@ STOP_WORDS = (
     "al como con del el ella las lo los más no para pero por se sin su sus y "
     "che della di e gli i il non per sono "
     "com do da não os uma "
-    "dat een het niet op te van voor zijn"
+    "dat een het niet op te van voor zijn "
+    "och att det som på är av för med till inte "
+    "og er af ikke har jeg "
+    "ja ei se että oli mutta hän "
+    "yang dan di untuk dengan ini itu dari"
 ).split()
 
+#: Letters that those languages do not use. A text with more than one in a hundred is in a language without a list.
+OTHER_LETTERS = r"[\p{L}&&[^\x00-\xFF\u0152\u0153]]"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text only if ``measure`` (a ratio or count named below) is within the limits."""
+    """Keep a text only if ``measure`` (a ratio or count named below) is within the limits, or null: unknown for the text."""
 
     measure: str
     least: float | None = None
@@ -78,6 +86,7 @@ def measured(docs: DataFrame) -> DataFrame:
             lambda c, i: F.xxhash64(c, F.get(codes, i + 1), F.get(codes, i + 2)),
         ))
         .withColumn("ranked", F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)))
+        .withColumn("n_stop_words", F.size(F.filter(words, lambda w: w.isin(stops))).cast("long"))
         .select("row", F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -85,7 +94,9 @@ def measured(docs: DataFrame) -> DataFrame:
             F.size(lines).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             F.when(F.col("ranked").isNull(), 0).otherwise(_words_in_repeated_windows(F.col("ranked"), bits)).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: w.isin(stops))).cast("long").alias("n_stop_words"),
+            "n_stop_words",
+            # Only texts with few stop words need it.
+            F.when(F.col("n_stop_words") * 10 < F.size(words), F.regexp_count(text, F.lit(OTHER_LETTERS))).otherwise(0).alias("n_other_letters"),
         ).alias("m"))
     )
 
@@ -101,7 +112,7 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         "n_words": m["n_words"],
         "mean_word_chars": m["word_chars"] / n,
         "symbols_per_word": m["n_symbols"] / n,
-        "stop_word_share": m["n_stop_words"] / n,
+        "stop_word_share": F.when(100 * m["n_other_letters"] <= m["word_chars"], m["n_stop_words"] / n),
         "duplicate_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
     }
     failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
@@ -109,7 +120,7 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     for rule in rules:
         for limit, within in ((rule.least, operator.ge), (rule.most, operator.le)):
             if limit is not None:
-                kept = kept & within(ratios[rule.measure], F.lit(limit))
+                kept = kept & F.coalesce(within(ratios[rule.measure], F.lit(limit)), F.lit(True))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return measured(docs).select("row", F.struct(
         *(m[c].alias(c) for c in counts), failed.alias("base_failed"), kept.alias("kept"), m["n_stop_words"].alias("n_stop_words")

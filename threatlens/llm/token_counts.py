@@ -1,32 +1,86 @@
-"""Token counts of documents, from the number of pieces of each distinct run of characters."""
+"""Token counts of documents, from the number of pieces of each distinct run of characters in the corpus.
+
+Documents are packed into blocks that keep how often each document has each run. Every distinct run of the whole
+corpus is cut into pieces once; the numbers of pieces are joined to the blocks' runs and summed by document. A block
+asks for each of its runs once, so a run that fills the corpus costs one row for each block.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.llm.pieces import pieces
+from threatlens.llm.documents import stored
+from threatlens.llm.exchange import from_planes, to_planes
+from threatlens.llm.pieces import pieces, runs_of
 from threatlens.llm.workers import importable
 
+BLOCK = "block string, doc_ids array<long>, n_bytes array<long>, n_runs binary, places binary, times binary, runs array<string>"
+_BLOCK = pa.schema([
+    ("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
+    ("n_runs", pa.binary()), ("places", pa.binary()), ("times", pa.binary()), ("runs", pa.list_(pa.string())),
+])
+_COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
+
+
+def run_frequencies(docs: DataFrame) -> DataFrame:
+    """``docs`` in rows of ``BLOCK``: a block's distinct ``runs``, and for each document their ``places`` and ``times``.
+
+    Blocks are named at random, so write the result before using it twice.
+    """
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known: dict[str, int] = {}
+            n_runs, places, times = [], [], []
+            for text in batch.column("text"):
+                counts = Counter(runs_of(text.as_py()))
+                n_runs.append(len(counts))
+                places.append(np.array([known.setdefault(run, len(known)) for run in counts], np.uint32))
+                times.append(np.fromiter(counts.values(), np.uint32, len(counts)))
+            if n_runs:
+                yield pa.RecordBatch.from_pylist([{
+                    "block": uuid.uuid4().hex, "doc_ids": batch.column("doc_id").to_pylist(), "n_bytes": batch.column("n_bytes").to_pylist(),
+                    "n_runs": to_planes(np.array(n_runs, np.uint32)), "places": to_planes(np.concatenate(places)),
+                    "times": to_planes(np.concatenate(times)), "runs": list(known),
+                }], _BLOCK)
+
+    text = F.coalesce("text", F.lit(""))
+    rows = importable(docs).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    return rows.mapInArrow(packed, BLOCK)
+
 
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of every whole text.
 
-    The pieces of a distinct run are counted once in each Python worker and joined, by the run, to
-    the runs of each document; the sums need no token ids. Null texts are empty and have no tokens;
-    repeated rows each give a row.
+    Null texts are empty and have no tokens; repeated rows each give a row, as do rows without an id.
     """
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = pieces(vocabulary)
         for batch in batches:
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": [known.count(t) for t in batch["text"]]
-            })
+            yield batch.assign(n_pieces=[len(known.of_run(run)) // 4 for run in batch["run"]])
 
-    text = F.coalesce("text", F.lit(""))
-    rows = importable(docs).select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    counts = rows.mapInPandas(counted, "doc_id long, n_bytes long, n_tokens long")
+    def summed(own: pa.Table, found: pa.Table) -> pa.Table:
+        block = {name: own.column(name)[0] for name in own.column_names}
+        n_runs, places, times = (from_planes(block[c].as_py(), np.uint32) for c in ("n_runs", "places", "times"))
+        n_pieces = np.zeros(found.num_rows, np.int64)
+        n_pieces[found.column("place").to_numpy()] = found.column("n_pieces").to_numpy()
+        ends = np.concatenate(([0], np.cumsum(n_pieces[places] * times)))
+        last = np.cumsum(n_runs, dtype=np.int64)
+        tokens = ends[last] - ends[last - n_runs]
+        return pa.Table.from_arrays([block["doc_ids"].values, block["n_bytes"].values, pa.array(tokens)], schema=_COUNTS)
+
+    blocks = stored(run_frequencies(docs), "run-frequencies", compression="zstd")
+    asked = blocks.select(F.col("block").alias("asking"), F.posexplode("runs").alias("place", "run"))
+    sizes = asked.select("run").distinct().mapInPandas(cut, "run string, n_pieces long")
+    answers = asked.join(sizes, "run").select("asking", "place", "n_pieces")
+    counts = blocks.drop("runs").groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(
+        summed, "doc_id long, n_bytes long, n_tokens long")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
