@@ -52,9 +52,16 @@ class Pieces:
                 self.parts[part] = known
         return known
 
+    def _is_plain(self, run: str) -> bool:
+        return _PLAIN.fullmatch(run) is not None and not any(s in run for s in self.special)
+
+    def pre_tokens(self, run: str) -> list[str]:
+        """The run's pre-tokens, in lower case; a run of other letters, or with a special string, is one as a whole."""
+        return _PARTS.findall(run.lower()) if self._is_plain(run) else [run]
+
     def of_run(self, run: str) -> bytes:
-        """The ids of one run, which is not kept."""
-        if _PLAIN.fullmatch(run) and not any(s in run for s in self.special):
+        """The ids of one run or pre-token; runs are not kept."""
+        if self._is_plain(run):
             return b"".join(map(self._of_part, _PARTS.findall(run.lower())))
         return np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
 

@@ -1,8 +1,8 @@
-"""Token counts of documents, from the number of pieces of each distinct run of characters in the corpus.
+"""Token counts of documents, from the number of pieces of each distinct pre-token of the corpus.
 
-Documents are packed into blocks that keep how often each document has each run. Every distinct run of the whole
-corpus is cut into pieces once; the numbers of pieces are joined to the blocks' runs and summed by document. A block
-asks for each of its runs once, so a run that fills the corpus costs one row for each block.
+Documents are packed into blocks that keep how often each document has each pre-token. Every distinct one of the whole
+corpus is cut into pieces once; the numbers of pieces are joined to the blocks' pre-tokens and summed by document. A
+block asks for each of its pre-tokens once, so one that fills the corpus costs one row for each block.
 """
 
 from __future__ import annotations
@@ -19,36 +19,59 @@ from pyspark.sql import functions as F
 
 from threatlens.llm.documents import stored
 from threatlens.llm.exchange import from_planes, to_planes
-from threatlens.llm.pieces import pieces, runs_of
+from threatlens.llm.pieces import Pieces, pieces, runs_of
 from threatlens.llm.workers import importable
 
-BLOCK = "block string, doc_ids array<long>, n_bytes array<long>, n_runs binary, places binary, times binary, runs array<string>"
+BLOCK = "block long, doc_ids array<long>, n_bytes array<long>, gaps binary, times binary, pre_tokens array<string>"
 _BLOCK = pa.schema([
-    ("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
-    ("n_runs", pa.binary()), ("places", pa.binary()), ("times", pa.binary()), ("runs", pa.list_(pa.string())),
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
+    ("gaps", pa.binary()), ("times", pa.binary()), ("pre_tokens", pa.list_(pa.string())),
 ])
 _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def run_frequencies(docs: DataFrame) -> DataFrame:
-    """``docs`` in rows of ``BLOCK``: a block's distinct ``runs``, and for each document their ``places`` and ``times``.
+def frequencies(texts: list[str], known: Pieces) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct pre-tokens of ``texts``, and how often each text has each of them.
+
+    The second array has the numbers above zero and the first their cells, in order, in a table with a row for each
+    text and a column for each pre-token.
+    """
+    columns: dict[str, int] = {}
+    runs: dict[str, int] = {}
+    parts, sizes, at, times, n_runs = [], [], [], [], []
+    for text in texts:
+        counts = Counter(runs_of(text))
+        for run in counts:
+            if run not in runs:
+                runs[run] = len(runs)
+                own = known.pre_tokens(run)
+                parts.extend(columns.setdefault(part, len(columns)) for part in own)
+                sizes.append(len(own))
+        at.extend(map(runs.__getitem__, counts))
+        times.extend(counts.values())
+        n_runs.append(len(counts))
+    run, size = np.array(at, np.int64), np.array(sizes, np.int64)
+    n = size[run]
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    column = np.array(parts, np.int64)[np.repeat((np.cumsum(size) - size)[run], n) + within]
+    row = np.repeat(np.repeat(np.arange(len(texts)), n_runs), n)
+    cells, places = np.unique(row * len(columns) + column, return_inverse=True)
+    return list(columns), cells, np.bincount(places, np.repeat(times, n), len(cells)).astype(np.int64)
+
+
+def pre_token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` in rows of ``BLOCK``: the ``frequencies`` of some documents, with their cells as gaps to the one before.
 
     Blocks are named at random, so write the result before using it twice.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pieces(vocabulary)
         for batch in batches:
-            known: dict[str, int] = {}
-            n_runs, places, times = [], [], []
-            for text in batch.column("text"):
-                counts = Counter(runs_of(text.as_py()))
-                n_runs.append(len(counts))
-                places.append(np.array([known.setdefault(run, len(known)) for run in counts], np.uint32))
-                times.append(np.fromiter(counts.values(), np.uint32, len(counts)))
-            if n_runs:
+            if batch.num_rows:
+                pre_tokens, cells, times = frequencies(batch.column("text").to_pylist(), known)
                 yield pa.RecordBatch.from_pylist([{
-                    "block": uuid.uuid4().hex, "doc_ids": batch.column("doc_id").to_pylist(), "n_bytes": batch.column("n_bytes").to_pylist(),
-                    "n_runs": to_planes(np.array(n_runs, np.uint32)), "places": to_planes(np.concatenate(places)),
-                    "times": to_planes(np.concatenate(times)), "runs": list(known),
+                    "block": uuid.uuid4().int >> 65, "doc_ids": batch.column("doc_id").to_pylist(), "n_bytes": batch.column("n_bytes").to_pylist(),
+                    "gaps": to_planes(np.diff(cells, prepend=0)), "times": to_planes(times), "pre_tokens": pre_tokens,
                 }], _BLOCK)
 
     text = F.coalesce("text", F.lit(""))
@@ -65,22 +88,21 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = pieces(vocabulary)
         for batch in batches:
-            yield batch.assign(n_pieces=[len(known.of_run(run)) // 4 for run in batch["run"]])
+            yield batch.assign(n_pieces=[len(known.of_run(part)) // 4 for part in batch["pre_token"]])
 
     def summed(own: pa.Table, found: pa.Table) -> pa.Table:
         block = {name: own.column(name)[0] for name in own.column_names}
-        n_runs, places, times = (from_planes(block[c].as_py(), np.uint32) for c in ("n_runs", "places", "times"))
-        n_pieces = np.zeros(found.num_rows, np.int64)
+        cells = np.cumsum(from_planes(block["gaps"].as_py(), np.int64))
+        n_pieces = np.zeros(max(found.num_rows, 1), np.int64)
         n_pieces[found.column("place").to_numpy()] = found.column("n_pieces").to_numpy()
-        ends = np.concatenate(([0], np.cumsum(n_pieces[places] * times)))
-        last = np.cumsum(n_runs, dtype=np.int64)
-        tokens = ends[last] - ends[last - n_runs]
-        return pa.Table.from_arrays([block["doc_ids"].values, block["n_bytes"].values, pa.array(tokens)], schema=_COUNTS)
-
-    blocks = stored(run_frequencies(docs), "run-frequencies", compression="zstd")
-    asked = blocks.select(F.col("block").alias("asking"), F.posexplode("runs").alias("place", "run"))
-    sizes = asked.select("run").distinct().mapInPandas(cut, "run string, n_pieces long")
-    answers = asked.join(sizes, "run").select("asking", "place", "n_pieces")
-    counts = blocks.drop("runs").groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(
+        row, column = np.divmod(cells, len(n_pieces))
+        tokens = np.bincount(row, n_pieces[column] * from_planes(block["times"].as_py(), np.int64), len(block["doc_ids"]))
+        return pa.Table.from_arrays([block["doc_ids"].values, block["n_bytes"].values, pa.array(tokens.astype(np.int64))], schema=_COUNTS)
+
+    blocks = stored(pre_token_blocks(docs, vocabulary), "pre-tokens", compression="zstd")
+    asked = blocks.select(F.col("block").alias("asking"), F.posexplode("pre_tokens").alias("place", "pre_token"))
+    sizes = asked.select("pre_token").distinct().mapInPandas(cut, "pre_token string, n_pieces long")
+    answers = asked.join(sizes, "pre_token").select("asking", "place", "n_pieces")
+    counts = blocks.drop("pre_tokens").groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(
         summed, "doc_id long, n_bytes long, n_tokens long")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
