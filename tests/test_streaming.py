@@ -11,7 +11,8 @@ from rowcheck import assert_same_rows
 from threatlens.operators import live, logs
 from threatlens.plans import dashboard as D
 from threatlens.schemas import FEED, FEED_COLUMNS, FEED_WITH_LINE, LOG_LINES
-from threatlens.sources import tables
+from threatlens.plans.streams import shared_live_feed_job
+from threatlens.sources import shared_feed, tables
 from threatlens.sources.feed import feed_scan
 from threatlens.streaming import live as slive
 from threatlens.streaming import normalize as snorm
@@ -85,6 +86,42 @@ def test_stream_normalize_equals_batch(spark, sf001, tmp_path):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_a_shared_feed_has_the_events_of_all_its_producers_once(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    got = shared_live_feed_job(spark, tables_dir)
+    lines = logs.normalize_logs(tables.log_lines(spark, tables_dir), "custom", NOW)
+    expected = tables.feed_events(spark, tables_dir).select(*FEED_COLUMNS).unionAll(lines.select(*FEED_COLUMNS))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_batches_published_again_change_nothing_and_streams_read_what_tables_read(spark, sf001, tmp_path):
+    feed, recorded = str(tmp_path / "feed"), tables.feed_events(spark, sf001).limit(50).cache()
+    assert shared_feed.read_feed(spark, feed).count() == 0
+    assert shared_feed.publish(recorded, feed, "first") and not shared_feed.publish(recorded, feed, "first")
+    seen = str(tmp_path / "seen")
+
+    def follow():
+        stream = shared_feed.read_feed_stream(spark, feed, maxFilesPerTrigger=1).writeStream.format("parquet")
+        stream.option("checkpointLocation", str(tmp_path / "reader")).trigger(availableNow=True).start(seen).awaitTermination()
+        return spark.read.schema(FEED).parquet(seen)
+
+    assert follow().count() == 50
+    _run_in_two_goes(tmp_path, sf001, "log_lines", lambda d: snorm.stream_to_shared_feed(
+        _stream(spark, d, LOG_LINES), feed, str(tmp_path / "writer"), "logs", "custom", NOW))
+    # As if the last micro-batch had not been noted as done.
+    last = max((tmp_path / "writer" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.rename(tmp_path / "commit-set-aside")
+    (last.parent / f".{last.name}.crc").rename(tmp_path / "sum-set-aside")
+    snorm.stream_to_shared_feed(
+        _stream(spark, tmp_path / "inbox", LOG_LINES), feed, str(tmp_path / "writer"), "logs", "custom", NOW).awaitTermination()
+    shared_feed.publish(recorded, feed, "second")
+    lines = logs.normalize_logs(tables.log_lines(spark, sf001), "custom", NOW).select(*FEED_COLUMNS)
+    expected = recorded.unionAll(recorded).select(*FEED_COLUMNS).unionAll(lines)
+    for got in (shared_feed.read_feed(spark, feed), follow()):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 @pytest.mark.parametrize("n", [0])
 def test_empty_stream_has_no_snapshot(spark, tmp_path, n):
     assert slive.current_live_kpis(spark, str(tmp_path / "none")).count() == n
