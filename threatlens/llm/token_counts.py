@@ -30,13 +30,14 @@ _BLOCK = pa.schema([
 _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def frequencies(texts: list[str], known: Pieces) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct pre-tokens of ``texts``, and how often each text has each of them.
+TEXTS_AT_ONCE = 500
 
-    The second array has the numbers above zero and the first their cells, in order, in a table with a row for each
-    text and a column for each pre-token.
+
+def frequencies(texts: list[str], columns: dict[str, int], known: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """How often each text has each pre-token: the numbers above zero, after their cells in order.
+
+    A cell is the text's number, times 2**32, plus the pre-token's in ``columns``, which new ones are added to.
     """
-    columns: dict[str, int] = {}
     runs: dict[str, int] = {}
     parts, sizes, at, times, n_runs = [], [], [], [], []
     for text in texts:
@@ -55,8 +56,8 @@ def frequencies(texts: list[str], known: Pieces) -> tuple[list[str], np.ndarray,
     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     column = np.array(parts, np.int64)[np.repeat((np.cumsum(size) - size)[run], n) + within]
     row = np.repeat(np.repeat(np.arange(len(texts)), n_runs), n)
-    cells, places = np.unique(row * len(columns) + column, return_inverse=True)
-    return list(columns), cells, np.bincount(places, np.repeat(times, n), len(cells)).astype(np.int64)
+    cells, places = np.unique((row << 32) + column, return_inverse=True)
+    return cells, np.bincount(places, np.repeat(times, n), len(cells)).astype(np.int64)
 
 
 def pre_token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -68,10 +69,15 @@ def pre_token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
         known = pieces(vocabulary)
         for batch in batches:
             if batch.num_rows:
-                pre_tokens, cells, times = frequencies(batch.column("text").to_pylist(), known)
+                columns: dict[str, int] = {}
+                found = []
+                for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    cells, times = frequencies(batch.column("text").slice(start, TEXTS_AT_ONCE).to_pylist(), columns, known)
+                    found.append((cells + (start << 32), times))
+                cells, times = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_pylist([{
                     "block": uuid.uuid4().int >> 65, "doc_ids": batch.column("doc_id").to_pylist(), "n_bytes": batch.column("n_bytes").to_pylist(),
-                    "gaps": to_planes(np.diff(cells, prepend=0)), "times": to_planes(times), "pre_tokens": pre_tokens,
+                    "gaps": to_planes(np.diff(cells, prepend=0)), "times": to_planes(times), "pre_tokens": list(columns),
                 }], _BLOCK)
 
     text = F.coalesce("text", F.lit(""))
@@ -89,14 +95,14 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
         known = pieces(vocabulary)
         for batch in batches:
             yield batch.assign(n_pieces=[len(known.of_run(part)) // 4 for part in batch["pre_token"]])
+            known.parts.clear()  # none comes again
 
     def summed(own: pa.Table, found: pa.Table) -> pa.Table:
         block = {name: own.column(name)[0] for name in own.column_names}
         cells = np.cumsum(from_planes(block["gaps"].as_py(), np.int64))
-        n_pieces = np.zeros(max(found.num_rows, 1), np.int64)
+        n_pieces = np.zeros(found.num_rows, np.int64)
         n_pieces[found.column("place").to_numpy()] = found.column("n_pieces").to_numpy()
-        row, column = np.divmod(cells, len(n_pieces))
-        tokens = np.bincount(row, n_pieces[column] * from_planes(block["times"].as_py(), np.int64), len(block["doc_ids"]))
+        tokens = np.bincount(cells >> 32, n_pieces[cells & 0xFFFFFFFF] * from_planes(block["times"].as_py(), np.int64), len(block["doc_ids"]))
         return pa.Table.from_arrays([block["doc_ids"].values, block["n_bytes"].values, pa.array(tokens.astype(np.int64))], schema=_COUNTS)
 
     blocks = stored(pre_token_blocks(docs, vocabulary), "pre-tokens", compression="zstd")
