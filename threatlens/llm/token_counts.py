@@ -22,9 +22,9 @@ from threatlens.llm.exchange import from_planes, to_planes
 from threatlens.llm.pieces import Pieces, pieces, runs_of
 from threatlens.llm.workers import importable
 
-BLOCK = "block long, doc_ids array<long>, n_bytes array<long>, gaps binary, times binary, pre_tokens array<string>"
+BLOCK = "block long, doc_ids array<long>, n_bytes array<long>, n_distinct array<long>, gaps binary, times binary, pre_tokens array<string>"
 _BLOCK = pa.schema([
-    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())), ("n_distinct", pa.list_(pa.int64())),
     ("gaps", pa.binary()), ("times", pa.binary()), ("pre_tokens", pa.list_(pa.string())),
 ])
 _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
@@ -33,10 +33,11 @@ _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens
 TEXTS_AT_ONCE = 500
 
 
-def frequencies(texts: list[str], columns: dict[str, int], known: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """How often each text has each pre-token: the numbers above zero, after their cells in order.
+def frequencies(texts: list[str], columns: dict[str, int], known: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each text has each of its pre-tokens.
 
-    A cell is the text's number, times 2**32, plus the pre-token's in ``columns``, which new ones are added to.
+    Gives the number of distinct pre-tokens of each text, then text by text their numbers in ``columns``, which new
+    ones are added to, and how often the text has them.
     """
     runs: dict[str, int] = {}
     parts, sizes, at, times, n_runs = [], [], [], [], []
@@ -57,11 +58,12 @@ def frequencies(texts: list[str], columns: dict[str, int], known: Pieces) -> tup
     column = np.array(parts, np.int64)[np.repeat((np.cumsum(size) - size)[run], n) + within]
     row = np.repeat(np.repeat(np.arange(len(texts)), n_runs), n)
     cells, places = np.unique((row << 32) + column, return_inverse=True)
-    return cells, np.bincount(places, np.repeat(times, n), len(cells)).astype(np.int64)
+    total = np.bincount(places, np.repeat(times, n), len(cells))
+    return np.bincount(cells >> 32, minlength=len(texts)), cells.astype(np.uint32), total.astype(np.uint32)
 
 
 def pre_token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` in rows of ``BLOCK``: the ``frequencies`` of some documents, with their cells as gaps to the one before.
+    """``docs`` in rows of ``BLOCK``: the ``frequencies`` of some documents, with pre-tokens as gaps to the number before.
 
     Blocks are named at random, so write the result before using it twice.
     """
@@ -70,14 +72,13 @@ def pre_token_blocks(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 columns: dict[str, int] = {}
-                found = []
-                for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                    cells, times = frequencies(batch.column("text").slice(start, TEXTS_AT_ONCE).to_pylist(), columns, known)
-                    found.append((cells + (start << 32), times))
-                cells, times = map(np.concatenate, zip(*found))
+                texts = batch.column("text")
+                n_distinct, numbers, times = map(np.concatenate, zip(*(
+                    frequencies(texts.slice(start, TEXTS_AT_ONCE).to_pylist(), columns, known)
+                    for start in range(0, batch.num_rows, TEXTS_AT_ONCE))))
                 yield pa.RecordBatch.from_pylist([{
                     "block": uuid.uuid4().int >> 65, "doc_ids": batch.column("doc_id").to_pylist(), "n_bytes": batch.column("n_bytes").to_pylist(),
-                    "gaps": to_planes(np.diff(cells, prepend=0)), "times": to_planes(times), "pre_tokens": list(columns),
+                    "n_distinct": n_distinct.tolist(), "gaps": to_planes(np.diff(numbers, prepend=np.uint32(0))), "times": to_planes(times), "pre_tokens": list(columns),
                 }], _BLOCK)
 
     text = F.coalesce("text", F.lit(""))
@@ -99,10 +100,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
 
     def summed(own: pa.Table, found: pa.Table) -> pa.Table:
         block = {name: own.column(name)[0] for name in own.column_names}
-        cells = np.cumsum(from_planes(block["gaps"].as_py(), np.int64))
+        numbers = np.cumsum(from_planes(block["gaps"].as_py(), np.uint32), dtype=np.uint32)
+        text = np.repeat(np.arange(len(block["doc_ids"]), dtype=np.int32), block["n_distinct"].values.to_numpy())
         n_pieces = np.zeros(found.num_rows, np.int64)
         n_pieces[found.column("place").to_numpy()] = found.column("n_pieces").to_numpy()
-        tokens = np.bincount(cells >> 32, n_pieces[cells & 0xFFFFFFFF] * from_planes(block["times"].as_py(), np.int64), len(block["doc_ids"]))
+        tokens = np.bincount(text, n_pieces[numbers] * from_planes(block["times"].as_py(), np.uint32), len(block["doc_ids"]))
         return pa.Table.from_arrays([block["doc_ids"].values, block["n_bytes"].values, pa.array(tokens.astype(np.int64))], schema=_COUNTS)
 
     blocks = stored(pre_token_blocks(docs, vocabulary), "pre-tokens", compression="zstd")
