@@ -11,9 +11,10 @@ from rowcheck import assert_same_rows
 from threatlens.operators import live, logs
 from threatlens.plans import dashboard as D
 from threatlens.schemas import FEED, FEED_COLUMNS, FEED_WITH_LINE, LOG_LINES
-from threatlens.plans.streams import shared_live_feed_job
+from threatlens.plans.streams import ENRICH_LIVE_EVENTS_SQL, enrich_live_events_job, shared_live_feed_job
 from threatlens.sources import shared_feed, tables
 from threatlens.sources.feed import feed_scan
+from threatlens.streaming import enrich
 from threatlens.streaming import live as slive
 from threatlens.streaming import normalize as snorm
 from threatlens.streaming.snapshots import write_snapshot
@@ -173,3 +174,21 @@ def test_merging_batch_top_k_equals_global_top_k(spark, sf001, seed, parts):
     merged = [tuple(r) for r in live.format_latest(kept).collect()]
     direct = [tuple(r) for r in live.latest_events(feed.drop("_part")).collect()]
     assert merged == direct
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_events_carry_the_history_of_their_type(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(enrich_live_events_job(spark, tables_dir), tables_dir, ENRICH_LIVE_EVENTS_SQL)
+
+
+def test_enriched_events_are_whole_after_a_restart(spark, sf001, tmp_path):
+    out, ck = str(tmp_path / "enriched"), str(tmp_path / "ck")
+    # Made-up history: one type is known, the others are not.
+    history = spark.createDataFrame([("DDoS", 1.5, 7, 2.0, None)], "recorded_type string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in enrich.HISTORY.fields))
+    _run_in_two_goes(tmp_path, sf001, "feed_events", lambda d: enrich.stream_enrich(_stream(spark, d, FEED), history, out, ck))
+    got = spark.read.schema(enrich.ENRICHED).parquet(out)
+    wanted = enrich.with_history(tables.feed_events(spark, sf001), history)
+    assert got.count() == wanted.count() and got.exceptAll(wanted).count() == 0
+    assert 0 < got.where("total_afectados = 7").count() == got.where("attack_type = 'DDoS'").count() < got.count()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threatlens.functions.columns import severity_score, year_from_text
 from threatlens.schemas import CONSOLIDATION_ATTACK_TYPES
+from threatlens.sources.csv import converted
 
 
 def keep_attack_types(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
@@ -48,3 +50,26 @@ def clean_attack_sessions(
     return with_year(keep_attack_types(sessions, "attack_type", allowed), "timestamp")
 
 
+
+
+def field_faults(
+    schema: T.StructType, type_column: str | None, time_column: str | None,
+    allowed: Sequence[str] = CONSOLIDATION_ATTACK_TYPES,
+) -> dict[str, dict[str, Column]]:
+    """For each column of text records, whether its field is ``empty``, ``unreadable`` or ``unusable``; never two of them.
+
+    An unreadable field does not fit the column's type. One is unusable if the cleaning above drops its record: an attack
+    type in ``type_column`` that is not allowed, or a text in ``time_column`` that gives no year.
+    """
+    faults = {}
+    for field in schema.fields:
+        text = F.col(field.name)
+        empty = F.coalesce(text == "", F.lit(True))
+        unusable = F.lit(False)
+        if field.name == type_column:
+            unusable = ~text.isin(list(allowed))
+        elif field.name == time_column:
+            unusable = year_from_text(text).isNull()
+        unreadable = converted(text, field.dataType).isNull()
+        faults[field.name] = {"empty": empty, "unreadable": ~empty & unreadable, "unusable": ~empty & unusable}
+    return faults

@@ -85,11 +85,24 @@ def converted(text: Column, wanted: T.DataType) -> Column:
     return number.try_cast(wanted)
 
 
-def export_scan(spark: SparkSession, path: str, schema: T.StructType, mapping: Mapping[str, str]) -> DataFrame:
-    """Read a folder of one source's CSV exports as ``schema``, its headers renamed by ``mapping``.
+def export_texts(spark: SparkSession, path: str, schema: T.StructType, mapping: Mapping[str, str]) -> DataFrame:
+    """Every field of a folder's exports as text, under the names of ``schema``, and its record's ``file_name``.
 
-    Every record gives a row: a field that cannot be read as its type is null and the row stays.
+    In a folder laid out as ``file_name=<name>/`` the files have those names, elsewhere their own.
     """
     text = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
-    named = canonical_columns(text, mapping)
-    return named.select(*[converted(F.col(f.name).cast("string"), f.dataType).alias(f.name) for f in schema.fields])
+    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name").cast("string")
+    named = canonical_columns(text.withColumn("file_name", name), mapping)
+    return named.select(*[F.col(f).cast("string").alias(f) for f in schema.fieldNames()], "file_name")
+
+
+def export_scan(
+    spark: SparkSession, path: str, schema: T.StructType, mapping: Mapping[str, str], with_file: bool = False
+) -> DataFrame:
+    """Read a folder of one source's CSV exports as ``schema``, its headers renamed by ``mapping``.
+
+    Every record gives a row: a field that cannot be read as its type is null and the row stays. ``with_file``
+    adds the record's ``file_name``.
+    """
+    texts = export_texts(spark, path, schema, mapping)
+    return texts.select(*[converted(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields], *["file_name"] * with_file)
