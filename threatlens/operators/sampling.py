@@ -43,27 +43,25 @@ def sample_exact(
 
     Ties on the hash go to the smaller key, and rows repeating a key are ordered by their other
     columns, so the draw is the same on every run; rows without a key come first. Rows are counted
-    by the first four digits of their hash, then by the next four within the group that the n-th row
-    is in. A filter keeps all groups before it, so only the few rows of that last group are ordered,
-    whatever ``n`` is. ``n=None`` switches the draw off.
+    once, by the first four digits of their hash. A filter keeps all groups before the one that the
+    n-th row is in, so only that group, one row in 65,536, is ordered, whatever ``n`` is. ``n=None``
+    switches the draw off.
     """
     if n is None:
         return df
     hashed = df.withColumn("_draw_order", F.coalesce(seeded_order_key(salt, seed, key), F.lit("")))
-    cut, left = "", int(n)
-    for digits in (4, 8):
-        prefix = F.substring("_draw_order", 1, digits)
-        within = hashed.where(F.col("_draw_order").startswith(cut)).groupBy(prefix.alias("prefix")).count()
-        for group, rows in sorted(tuple(r) for r in within.collect()):
-            cut = group
-            if rows >= left:
-                break
-            left -= rows
-        else:
-            return df
-    prefix = F.substring("_draw_order", 1, 8)
+    prefix = F.substring("_draw_order", 1, 4)
+    groups = sorted(tuple(r) for r in hashed.groupBy(prefix.alias("prefix")).count().collect())
+    left = int(n)
+    for cut, rows in groups:
+        if rows >= left:
+            break
+        left -= rows
+    else:
+        return df
     last = hashed.where(prefix == cut).orderBy("_draw_order", key, *_tie_breakers(df, key)).limit(left)
-    return hashed.where(prefix < cut).unionByName(last).drop("_draw_order")
+    drawn = last if cut == groups[0][0] else hashed.where(prefix < cut).unionByName(last)
+    return drawn.drop("_draw_order")
 
 
 def split_label(
