@@ -49,6 +49,11 @@ def test_unseen_test_category_drops_row(spark):
     assert sorted(r.session_id for r in out.collect()) == list(range(9))
 
 
+def test_fitting_tasks_grow_slower_than_rows():
+    assert [models.fitting_tasks(n) for n in (0, 4_000, 39_000)] == [1, 1, 7]
+    assert models.fitting_tasks(400_000) <= 12 and models.fitting_tasks(40_000_000) <= 10 * models.fitting_tasks(400_000)
+
+
 def test_standardization_uses_training_statistics(spark, sf001):
     prepared = models.prepare(M.split_sessions(spark, sf001), feat.MIXED)
     scaled = feat.as_arrays(feat.fit_scaler(prepared.rows).transform(prepared.rows), "scaled", "scaled")
