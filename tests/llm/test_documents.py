@@ -292,6 +292,13 @@ def test_toxic_words_raise_the_score(spark):
     assert sum(r.predicted == int(r.doc_id % 4 == 0) for r in held) >= 0.95 * len(held)
 
 
+def test_every_labelled_text_is_learned_from_once(spark):
+    rows = [(k, f"text {k % 7000}", int(k % 7000 < 10)) for k in range(9000)] + [(9000, None, 1), (9001, "unmarked", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.labelled_texts(docs.drop("toxic"), docs.select("doc_id", "toxic")).collect()
+    assert sorted((r.text, r.toxic) for r in found) == sorted((f"text {k}", int(k < 10)) for k in range(7000))
+
+
 def test_shingles_in_common_are_counted_for_every_two_texts(monkeypatch):
     monkeypatch.setattr(near_duplicates, "COLUMNS_AT_ONCE", 7)
     rng = np.random.default_rng(4)
