@@ -215,6 +215,21 @@ def test_short_texts_meet_at_the_least_similarity(n):
         assert keys[0] & keys[1]
 
 
+def test_texts_stay_where_they_are_when_few_of_them_are_looked_up(spark, tmp_path):
+    members = spark.range(200_000).selectExpr("id AS key", "id % 50 AS node", "xxhash64(id) AS root")
+    members.write.parquet(str(tmp_path / "members"))
+    spark.range(2_000).selectExpr("id AS node", "repeat(sha2(string(id), 256), 20) AS text").write.parquet(str(tmp_path / "texts"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        found = near_duplicates.texts_of(spark.read.parquet(str(tmp_path / "members")), spark.read.parquet(str(tmp_path / "texts")))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.node for r in found.collect()) == list(range(50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_one_row_of_each_class_stays(spark, docs):
     rows = near_duplicates.keep_one_of_each(docs)
     assert rows.columns == docs.columns

@@ -267,6 +267,16 @@ def _central(mixed: DataFrame) -> DataFrame:
     return mixed.join(first, "key").filter("node != center").select("center", F.col("node").alias("other")).distinct()
 
 
+def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (``node, text``) whose node is in ``members``, one for each node.
+
+    The nodes are written first: only then does Spark know how few they are, and sends them to the texts instead
+    of shuffling every text to them.
+    """
+    nodes = stored(members.select("node").distinct(), "candidates")
+    return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
 def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``node, root`` of the distinct texts ``nodes`` (``node, keys``) that others are near; ``texts`` has ``node, text``, repeats included.
 
@@ -279,8 +289,7 @@ def classes(nodes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     crowded = met.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     met = stored(met.join(crowded, "key"), "shared-keys")  # few of all keys
     mixed = stored(_mixed(met.withColumn("root", F.col("node"))), "buckets")
-    involved = texts.join(mixed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    involved = stored(involved, "candidate-texts")
+    involved = stored(texts_of(mixed, texts), "candidate-texts")
 
     def links(pairs: DataFrame) -> DataFrame:
         judged = stored(_verified(pairs, involved, least), "verified-pairs")
