@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from rowcheck import assert_same_rows
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from threatlens.operators import features as feat
-from threatlens.operators import models
+from threatlens.operators import forests, models
 from threatlens.plans import models as M
 
 CASES = [
@@ -54,6 +56,38 @@ def test_fitting_tasks_grow_slower_than_rows():
     assert models.fitting_tasks(400_000) <= 12 and models.fitting_tasks(40_000_000) <= 10 * models.fitting_tasks(400_000)
 
 
+@pytest.fixture(scope="module")
+def three_types(spark):
+    """Sessions of three types that their numbers tell apart in part."""
+    draw = np.random.default_rng(5)
+    kinds = draw.integers(0, 3, 600)
+    rows = [(i, "train" if i % 5 else "test", i % 3, "ABC"[k], *(float(x) for x in draw.normal(k * 0.8, 1.0, 4))) for i, k in enumerate(kinds)]
+    return models.prepare(spark.createDataFrame(
+        rows, "session_id long, split string, fold int, attack_type string, data_compromised_GB double, "
+        "attack_duration_min double, attack_severity double, response_time_min double"), feat.NUMERIC_ONLY)
+
+
+def test_forest_search_fits_only_the_deepest_forests(three_types, monkeypatch):
+    fit, fitted = RandomForestClassifier._fit, []
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, rows: fitted.append(self.getNumTrees()) or fit(self, rows))
+    search = models.tune_forest(three_types, num_trees=(2, 4), max_depth=(2, 4))
+    assert [g[:2] for g in search.grid] == [(2, 2), (2, 4), (4, 2), (4, 4)]
+    assert sorted(fitted[:-1]) == [2, 2, 2, 4, 4, 4] and fitted[-1] == search.num_trees
+
+
+def test_forest_cut_at_a_depth_predicts_like_one_grown_to_it(three_types):
+    # One tree that sees all rows and features has nothing random, so both ways must agree on every row.
+    train = three_types.train
+    grown = {d: RandomForestClassifier(numTrees=1, maxDepth=d, featureSubsetStrategy="all", seed=1).fit(train) for d in (1, 3, 7)}
+    counts = forests.count_predictions(grown[7], train, list(grown))
+    for depth, model in grown.items():
+        predicted = model.transform(train)
+        pairs = {(int(a), int(b)): n for a, b, n in predicted.groupBy("label", "prediction").count().collect()}
+        assert {tuple(map(int, at)): counts[depth][tuple(at)] for at in np.argwhere(counts[depth])} == pairs
+        f1 = MulticlassClassificationEvaluator(metricName="weightedFMeasure").evaluate(predicted)
+        assert forests.weighted_f1(counts[depth]) == pytest.approx(f1)
+
+
 def test_standardization_uses_training_statistics(spark, sf001):
     prepared = models.prepare(M.split_sessions(spark, sf001), feat.MIXED)
     scaled = feat.as_arrays(feat.fit_scaler(prepared.rows).transform(prepared.rows), "scaled", "scaled")
