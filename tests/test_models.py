@@ -56,6 +56,20 @@ def test_fitting_tasks_grow_slower_than_rows():
     assert models.fitting_tasks(400_000) <= 12 and models.fitting_tasks(40_000_000) <= 10 * models.fitting_tasks(400_000)
 
 
+def test_like_sessions_lie_together_in_large_tables_only(spark):
+    rows = [(i, "train", 0, "AB"[i % 2], float(i % 7), 1.0, 1.0, 1.0, "xyz"[i % 3]) for i in range(400)]
+    df = spark.createDataFrame(
+        rows, "session_id long, split string, fold int, attack_type string, data_compromised_GB double, "
+        "attack_duration_min double, attack_severity double, response_time_min double, target_system string")
+    spec = feat.FeatureSpec(label="attack_type", categorical=("target_system",))
+    for tasks, key in ((models.MANY_TASKS, lambda i: ("xyz"[i % 3], i % 7, i)), (2, lambda i: i)):
+        prepared = models.prepare(df, spec, tasks)
+        assert prepared.rows.columns == ["session_id", "split", "fold", "attack_type", "label", "features"]
+        parts = prepared.rows.groupBy(F.spark_partition_id()).agg(F.collect_list("session_id").alias("ids")).collect()
+        assert len(parts) == tasks and sorted(i for p in parts for i in p.ids) == list(range(400))
+        assert all(p.ids == sorted(p.ids, key=key) for p in parts)
+
+
 @pytest.fixture(scope="module")
 def three_types(spark):
     """Sessions of three types that their numbers tell apart in part."""
